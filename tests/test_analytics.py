@@ -1,6 +1,6 @@
 import pytest
 
-from editpulse.operators import activity, enrich, sliding
+from editpulse.operators import activity, deliveries, enrich, ranking, sliding, views
 from tests.compare import assert_same
 
 CHECKS = [
@@ -20,3 +20,21 @@ CHECKS = [
 def test_matches_duckdb(spark, data_root, sf, query, sql):
     folder = f"{data_root}/{sf}"
     assert_same(query(spark, folder), sql, folder)
+
+
+VIEW_CHECKS = [
+    (ranking.top_pages_per_window_query, ranking.TOP_PAGES_PER_WINDOW_SQL),
+    (ranking.top_pages_view_query, ranking.TOP_PAGES_VIEW_SQL),
+    (ranking.latest_spikes_query, ranking.LATEST_SPIKES_SQL),
+    (ranking.top_cross_project_pages_query, ranking.TOP_CROSS_PROJECT_PAGES_SQL),
+    (views.project_timeline_query, views.PROJECT_TIMELINE_SQL),
+    (views.gold_row_counts_query, views.GOLD_ROW_COUNTS_SQL),
+    (deliveries.repeated_deliveries_query, deliveries.REPEATED_DELIVERIES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", VIEW_CHECKS, ids=[q.__name__ for q, _ in VIEW_CHECKS])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_views_match_duckdb(spark, data_root, sf, query, sql):
+    folder = f"{data_root}/{sf}"
+    assert_same(query(spark, folder), sql, folder)
