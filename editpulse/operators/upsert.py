@@ -67,4 +67,12 @@ def replace_window_range(
         .partitionBy(PARTITION)
         .parquet(path)
     )
+    # A touched date left with no rows at all is not rewritten by a dynamic
+    # overwrite; replace its partition with an empty one. The dates are bounded
+    # by the length of the range.
+    filled = {r[0] for r in staged.select(PARTITION).distinct().collect()}
+    for day in dates:
+        if day not in filled:
+            empty = spark.createDataFrame([], schemas.BY_PROJECT)
+            empty.write.mode("overwrite").parquet(f"{path}/{PARTITION}={day.isoformat()}")
     return read_by_project(spark, path)

@@ -64,6 +64,18 @@ def test_replace_window_range(spark):
     assert got == [(10, 0, "a", 1), (12, 0, "a", 7), (12, 1, "new", 1)]
 
 
+def test_replace_range_clears_a_date_left_empty(spark):
+    table = workspace(spark, "by-project")
+    day2 = dt.datetime(2024, 1, 2, 5, 0, tzinfo=UTC)
+    old = _by_project(spark, [(10, 0, "a", 1, 1, 0.0)]).unionByName(
+        spark.createDataFrame([((day2, day2 + dt.timedelta(minutes=1)), "b", 4, 1, 0.0)], schemas.BY_PROJECT)
+    )
+    upsert.write_by_project(old, table)
+    fresh = spark.createDataFrame([], schemas.BY_PROJECT)
+    merged = upsert.replace_window_range(spark, table, fresh, dt.datetime(2024, 1, 2, tzinfo=UTC), dt.datetime(2024, 1, 3, tzinfo=UTC), workspace(spark, "staging"))
+    assert [(r.project, r.edits) for r in merged.collect()] == [("a", 1)]
+
+
 def test_pivot_and_timeline(spark):
     rows = _by_project(spark, [(12, 0, "a", 2, 1, 0.0), (12, 0, "b", 1, 1, 0.0), (12, 5, "a", 3, 1, 0.0), (12, 5, None, 9, 1, 0.0)])
     pivot = {r.window_start.minute: (r.a, r.b) for r in views.project_pivot(rows).collect()}
