@@ -1,6 +1,20 @@
-"""JSON tests on payload text, evaluated JVM-side through Spark's VARIANT type."""
-
-from pyspark.sql import Column
+"""JSON tests on payload text, evaluated JVM-side through Spark's VARIANT type.
+
+Parsing a payload is the costly step, so it is done once per row: the text is
+parsed inside brackets, `[text]`, and the result is attached as a column by a
+one-element generator (`with_parsed_json`). Catalyst does not share a common
+subexpression across the short-circuit branches of a predicate, and would
+otherwise inline the parse into every test that reads the value; a
+generator's output cannot be inlined, so every test below reads the parsed
+column.
+
+Parsing `[text]` also checks that the text is exactly one JSON value: Spark's
+parser stops after the first value it reads, so `1 2` or `{"a":1} x` would
+pass a plain parse, but inside brackets they are not valid arrays, and a text
+that is one value gives an array of exactly one element.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Leading JSON white space (RFC 8259: space, tab, LF, CR) and an object opener.
@@ -10,37 +24,39 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "BOOLEAN")
 
 
-def parse_json_value(text: Column) -> Column:
-    """The payload as a VARIANT when it is exactly one JSON value, else NULL.
+def bracketed_parse(text: Column) -> Column:
+    """`[text]` parsed as a VARIANT array, or NULL when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
-    Spark's parser stops after the first value, so the text is also parsed
-    inside brackets and must give an array of exactly one element: this rejects
-    trailing text such as `{"a":1} x` or `1 2`, and empty or blank text.
-    """
-    single = F.try_parse_json(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(single.isNotNull() & one_value, single)
 
+def with_parsed_json(df: DataFrame, text: str, name: str = "_json", **extra: Column) -> DataFrame:
+    """Adds the bracketed parse of column `text` as column `name`, computed
+    once per row; `extra` columns are computed alongside it the same way."""
+    fields = [bracketed_parse(F.col(text)).alias(name)] + [c.alias(k) for k, c in extra.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
 
-def is_json_object(text: Column, value: Column) -> Column:
-    """True when a parsed JSON value (from parse_json_value) is an object."""
-    return value.isNotNull() & text.rlike(_OBJECT_START)
 
+def is_one_value(parsed: Column) -> Column:
+    """The text was exactly one JSON value (any kind, including null)."""
+    return F.variant_get(parsed, "$[0]", "variant").isNotNull() & F.variant_get(parsed, "$[1]", "variant").isNull()
 
-def numerically_zero_or_absent(value: Column, path: str) -> Column:
-    """True when the field at `path` is absent, or a number or boolean equal to 0.
 
-    0, 0.0, -0.0 and false pass; JSON null, strings such as "0", true and other
-    numbers fail.
-    """
-    field = F.variant_get(value, path, "variant")
-    kind = F.schema_of_variant(field)
-    numeric = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
-    return field.isNull() | (numeric & (F.try_variant_get(field, "$", "double") == 0))
+def is_json_object(text: Column, parsed: Column) -> Column:
+    """The text was exactly one JSON value, and that value is an object."""
+    return is_one_value(parsed) & text.rlike(_OBJECT_START)
 
 
-def string_field(value: Column, path: str) -> Column:
-    """The field at `path` when it is a JSON string, else NULL."""
-    field = F.variant_get(value, path, "variant")
+def string_field(parsed: Column, name: str) -> Column:
+    """The top-level field `name` of the value when it is a JSON string, else NULL."""
+    field = F.variant_get(parsed, f"$[0].{name}", "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
+def numerically_zero_or_absent(parsed: Column, name: str) -> Column:
+    """True when the top-level field `name` is absent, or a number or boolean
+    equal to 0: 0, 0.0, -0.0 and false pass; JSON null, strings such as "0",
+    true and other numbers fail."""
+    field = F.variant_get(parsed, f"$[0].{name}", "variant")
+    kind = F.schema_of_variant(field)
+    numeric = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
+    return field.isNull() | (numeric & (F.try_variant_get(field, "$", "double") == 0))

@@ -8,7 +8,7 @@ are dropped silently, with no side output, as the feed client does.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.functions.json import is_json_object, numerically_zero_or_absent, parse_json_value, string_field
+from editpulse.functions.json import is_json_object, is_one_value, numerically_zero_or_absent, string_field, with_parsed_json
 from editpulse.functions.sse import frame_data, frame_event, frame_fields
 
 # Change types kept for the bronze layer: page edits and page creations.
@@ -16,11 +16,16 @@ ARTICLE_TYPES = ("edit", "new")
 
 
 def frame_scan(frames: DataFrame) -> DataFrame:
-    """(frame_seq, block) -> (frame_seq, event, data)."""
-    fields = frame_fields(F.col("block"))
-    return frames.select("frame_seq", fields.alias("_fields")).select(
-        "frame_seq", frame_event(F.col("_fields")).alias("event"), frame_data(F.col("_fields")).alias("data")
+    """(frame_seq, block) -> (frame_seq, event, data).
+
+    The block's lines are split and parsed once per frame and attached by a
+    one-element generator, so filters on event or data downstream read the
+    parsed lines instead of re-splitting the block."""
+    fields = F.inline(F.array(F.struct(frame_fields(F.col("block")).alias("_fields"))))
+    named = F.inline(
+        F.array(F.struct(frame_event(F.col("_fields")).alias("event"), frame_data(F.col("_fields")).alias("data")))
     )
+    return frames.select("frame_seq", fields).select("frame_seq", named)
 
 
 def messages(scanned: DataFrame) -> DataFrame:
@@ -30,23 +35,25 @@ def messages(scanned: DataFrame) -> DataFrame:
 
 def payloads(message_rows: DataFrame) -> DataFrame:
     """Keeps data that is exactly one valid JSON value (any kind of value)."""
-    return message_rows.where(parse_json_value(F.col("data")).isNotNull())
+    parsed = with_parsed_json(message_rows, "data")
+    return parsed.where(is_one_value(F.col("_json"))).drop("_json")
 
 
-def article_filter(data: str = "data", types=ARTICLE_TYPES):
-    """Predicate: the payload is a JSON object whose `type` is one of `types`
-    and whose `namespace` is absent or numerically 0."""
-    value = parse_json_value(F.col(data))
+def article_filter(data: str = "data", parsed: str = "_json", types=ARTICLE_TYPES):
+    """Predicate over a row with its parsed payload (see with_parsed_json): the
+    payload is a JSON object whose `type` is one of `types` and whose
+    `namespace` is absent or numerically 0."""
+    value = F.col(parsed)
     return (
         is_json_object(F.col(data), value)
-        & string_field(value, "$.type").isin(*types)
-        & numerically_zero_or_absent(value, "$.namespace")
+        & string_field(value, "type").isin(*types)
+        & numerically_zero_or_absent(value, "namespace")
     )
 
 
 def article_edits(message_rows: DataFrame) -> DataFrame:
     """Keeps payloads describing edits or new pages in the article namespace."""
-    return message_rows.where(article_filter())
+    return with_parsed_json(message_rows, "data").where(article_filter()).drop("_json")
 
 
 def bronze_value(data) -> F.Column:
@@ -79,3 +86,34 @@ def feed_payloads_query(spark, folder: str) -> DataFrame:
 
 def article_edits_query(spark, folder: str) -> DataFrame:
     return article_edits(messages(frame_scan(read_frames(spark, folder))))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the frame scan and the message filter, used by the tests.
+
+FEED_FRAME_SCAN_SQL = r"""
+WITH lines AS (
+  SELECT frame_seq,
+         list_transform(string_split(block, chr(10)),
+                        lambda l: CASE WHEN suffix(l, chr(13)) THEN l[1:length(l) - 1] ELSE l END) AS ls
+  FROM feed_frames
+),
+fields AS (
+  SELECT frame_seq,
+         list_transform(list_filter(ls, lambda l: NOT starts_with(l, ':')),
+           lambda l: CASE WHEN strpos(l, ':') > 0
+                     THEN {'f': l[1:strpos(l, ':') - 1],
+                           'v': CASE WHEN l[strpos(l, ':') + 1:strpos(l, ':') + 1] = ' '
+                                     THEN l[strpos(l, ':') + 2:] ELSE l[strpos(l, ':') + 1:] END}
+                     ELSE {'f': l, 'v': ''} END) AS fs
+  FROM lines
+)
+SELECT frame_seq,
+       coalesce(list_filter(fs, lambda x: x.f = 'event')[-1].v, 'message') AS event,
+       array_to_string(list_transform(list_filter(fs, lambda x: x.f = 'data'), lambda x: x.v), chr(10)) AS data
+FROM fields
+"""
+
+FEED_MESSAGES_SQL = f"""
+SELECT frame_seq, data FROM ({FEED_FRAME_SCAN_SQL}) WHERE event = 'message' AND data <> ''
+"""

@@ -17,7 +17,7 @@ from editpulse.operators.activity import project_activity
 from editpulse.operators.enrich import enrich, enrich_bronze, read_change_events
 from editpulse.operators.ingest import kept_payloads, read_frames
 from editpulse.operators.views import gold_row_counts, gold_tables
-from editpulse.session import workspace
+from editpulse.session import checkpoint_root, workspace
 from editpulse.sources import bronze, gold, silver
 
 # Input bronze files merged into one compacted file.
@@ -27,8 +27,13 @@ FILES_PER_COMPACTED_FILE = 1000
 def ingest_frames(frames: DataFrame, bronze_path: str, lines_per_file: int = bronze.LINES_PER_FILE) -> DataFrame:
     """Writes the kept payloads of captured frames as bronze JSON lines, in
     capture order, at most `lines_per_file` per file; returns the kept
-    (frame_seq, value) rows. A range shuffle on frame_seq orders the output."""
-    kept = kept_payloads(frames)
+    (frame_seq, value) rows. A range shuffle on frame_seq orders the output.
+    The kept rows are checkpointed to the shared checkpoint folder first, so
+    the range sampling, the write and the returned rows read them instead of
+    parsing every frame three times, and a lost executor re-reads them rather
+    than re-running the parse."""
+    checkpoint_root(frames.sparkSession)
+    kept = kept_payloads(frames).checkpoint()
     bronze.write_lines(kept.orderBy("frame_seq").select("value"), bronze_path, lines_per_file)
     return kept
 

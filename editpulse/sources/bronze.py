@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse import schemas
-from editpulse.functions.json import is_json_object, parse_json_value
+from editpulse.functions.json import is_json_object, with_parsed_json
 from editpulse.functions.time import parse_event_time
 
 # Records per bronze file written by the feed client.
@@ -32,17 +32,17 @@ def parse_bronze(lines: DataFrame, value: str = "value", schema=schemas.BRONZE)
     Adds `_is_object` (the line is one JSON object) and the schema's fields as
     top-level columns; all fields are NULL for a line that is not an object.
     Blank lines (after cleaning) are dropped. Other input columns are kept.
+    The line is parsed once for the object test and once into the schema,
+    both attached by a generator so no field re-parses it.
     """
-    text = clean_line(F.col(value))
-    kept = lines.withColumn("_line", text).where(~F.col("_line").rlike(r"^\s*\z"))
-    parsed = parse_json_value(F.col("_line"))
-    is_object = is_json_object(F.col("_line"), parsed)
-    record = F.when(is_object, F.from_json(F.col("_line"), schema))
+    cleaned = lines.withColumn("_line", clean_line(F.col(value))).where(~F.col("_line").rlike(r"^\s*\z"))
+    parsed = with_parsed_json(cleaned, "_line", _rec=F.from_json(F.col("_line"), schema))
+    is_object = is_json_object(F.col("_line"), F.col("_json"))
     others = [c for c in lines.columns if c != value]
-    return kept.select(
+    return parsed.select(*others, is_object.alias("_is_object"), "_rec").select(
         *others,
-        is_object.alias("_is_object"),
-        *[record[f.name].alias(f.name) for f in schema.fields],
+        "_is_object",
+        *[F.when(F.col("_is_object"), F.col("_rec")[f.name]).alias(f.name) for f in schema.fields],
     )
 
 
@@ -60,12 +60,12 @@ def quality_report(bronze_lines: DataFrame) -> DataFrame:
     One aggregate over every line (blank ones included, so a file of blank
     lines still gets a row of zeros), partially aggregated before its shuffle.
     """
-    text = clean_line(F.col("value"))
-    blank = text.rlike(r"^\s*\z")
-    parsed = parse_json_value(text)
-    obj = ~blank & is_json_object(text, parsed)
-    record = F.when(obj, F.from_json(text, schemas.BRONZE))
-    return bronze_lines.groupBy("file_name").agg(
+    cleaned = bronze_lines.select("file_name", clean_line(F.col("value")).alias("_line"))
+    parsed = with_parsed_json(cleaned, "_line", _rec=F.from_json(F.col("_line"), schemas.BRONZE))
+    blank = F.col("_line").rlike(r"^\s*\z")
+    obj = ~blank & is_json_object(F.col("_line"), F.col("_json"))
+    record = F.col("_rec")
+    return parsed.groupBy("file_name").agg(
         F.count_if(~blank).alias("n_lines"),
         F.count_if(~blank & ~obj).alias("n_malformed"),
         F.count_if(obj & parse_event_time(record["meta"]["dt"]).isNull()).alias("n_bad_time"),

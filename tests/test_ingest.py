@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from editpulse.operators import ingest
+from tests.compare import assert_same
 
 
 def _frames(spark, blocks):
@@ -137,3 +138,14 @@ def test_kept_payloads_match_brute_force(spark, data_root, sf):
         expected[seq] = data.replace("\r", "").replace("\n", "")
     got = {r.frame_seq: r.value for r in ingest.kept_payloads(ingest.read_frames(spark, folder)).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["scan", "messages"])
+def test_frames_match_duckdb(spark, data_root, sf, which):
+    folder = f"{data_root}/{sf}"
+    frames = ingest.read_frames(spark, folder)
+    if which == "scan":
+        assert_same(ingest.frame_scan(frames), ingest.FEED_FRAME_SCAN_SQL, folder, ("feed_frames",))
+    else:
+        assert_same(ingest.messages(ingest.frame_scan(frames)), ingest.FEED_MESSAGES_SQL, folder, ("feed_frames",))
