@@ -10,10 +10,12 @@ Every gold stream is the batch analytic over a watermarked edit stream:
 - each table has its own query, checkpoint and Parquet sink (exactly-once via
   the sink's commit log), so one table can be restarted or rebuilt alone.
 
-Spikes join the 1-minute and 10-minute counts as a stream-stream join keyed on
-(window_time, project). window_time carries the event-time watermark through
-the join, so join state is evicted as windows close; keying on a plain
-window.end would keep join state forever.
+Spikes need the 1-minute count next to the 10-minute count ending at the same
+instant. By default both come from one sliding aggregate; as an option they
+are two aggregates joined stream-to-stream on (window_time, project), where
+window_time carries the event-time watermark through the join so its state
+is evicted as windows close (keying on a plain window.end would keep join
+state forever).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,11 +59,48 @@ def stream_page_activity(edits: DataFrame, size: str = LONG, slide: str = SHORT)
 
 
 def stream_spikes(
-    edits: DataFrame, short: str = SHORT, long: str = LONG, periods: int = 10, min_baseline: int = MIN_BASELINE, min_ratio: float = MIN_RATIO
+    edits: DataFrame,
+    short: str = SHORT,
+    long: str = LONG,
+    periods: int = 10,
+    min_baseline: int = MIN_BASELINE,
+    min_ratio: float = MIN_RATIO,
+    method: str = "aggregate",
 ) -> DataFrame:
-    """spikes_v2: the short count joined to the long count ending at the same
-    instant, each window judging lateness itself; then ratio, filter, score."""
+    """spikes_v2: each closed short window's count next to the count of the
+    long window ending at the same instant; then ratio, filter and score.
+
+    Both windows end at the same instant, so a late row is judged the same way
+    by both: a row of the current minute counts in the short window exactly
+    when it counts in the long one. `method="aggregate"` (default) therefore
+    takes both counts from one sliding aggregate, the short one as
+    count_if(ts >= end - short): one shuffle, one state store, no join state.
+    `method="join"` computes the two counts as separate stateful aggregates and
+    joins them on (window_time, project); window_time keeps the event-time
+    watermark on the join key, so join state is evicted as windows close.
+    """
     counted = edits.where(F.col("project").isNotNull())
+    if method == "aggregate":
+        aligned = (
+            counted.select(F.window("ts", long, short).alias("w"), "ts", "project")
+            .groupBy("w", "project")
+            .agg(
+                F.count_if(F.col("ts") >= F.col("w.end") - F.expr(f"INTERVAL '{short}'")).alias("edits_1m"),
+                F.count(F.lit(1)).alias("edits_10m"),
+            )
+            .where(F.col("edits_1m") > 0)
+            .select(
+                F.struct((F.col("w.end") - F.expr(f"INTERVAL '{short}'")).alias("start"), F.col("w.end").alias("end")).alias(
+                    "window"
+                ),
+                "project",
+                "edits_1m",
+                "edits_10m",
+            )
+        )
+        return score_spikes(aligned, periods, min_baseline, min_ratio)
+    if method != "join":
+        raise ValueError(f"unknown spike method {method!r}")
     short_counts = (
         counted.groupBy(F.window("ts", short).alias("w"), F.col("project"))
         .agg(F.count(F.lit(1)).alias("edits_1m"))
@@ -96,13 +135,15 @@ def stream_cross_project_pages(edits: DataFrame, size: str = LONG, slide: str =
     )
 
 
-def gold_streams(edits: DataFrame, delay: str = WATERMARK_DELAY, exact_pages: bool = False) -> dict[str, DataFrame]:
+def gold_streams(
+    edits: DataFrame, delay: str = WATERMARK_DELAY, exact_pages: bool = False, spike_method: str = "aggregate"
+) -> dict[str, DataFrame]:
     """The four gold streams over one watermarked edit stream."""
     src = watermarked(edits, delay)
     return {
         "by_project": stream_project_activity(src, exact=exact_pages),
         "top_pages": stream_page_activity(src),
-        "spikes_v2": stream_spikes(src),
+        "spikes_v2": stream_spikes(src, method=spike_method),
         "crosslang_v2": stream_cross_project_pages(src),
     }
 
@@ -174,10 +215,11 @@ def start_gold_job(
     processing_time: str | None = None,
     state_partitions: int | None = None,
     rocksdb: bool = False,
+    spike_method: str = "aggregate",
 ) -> list[StreamingQuery]:
     """Starts one query per gold table, each appending to gold_root/<table> with
     checkpoint checkpoint_root/<table>."""
-    streams = gold_streams(edits, delay, exact_pages)
+    streams = gold_streams(edits, delay, exact_pages, spike_method)
     old = with_state_settings(spark, state_partitions, rocksdb)
     try:
         return [
