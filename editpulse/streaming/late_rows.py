@@ -8,14 +8,14 @@ batches before b minus the delay (none for the first batch); a row whose
 1-minute window ends at or before it counts in no window.
 
 The running largest event time is the only state: one row per micro-batch,
-written next to the output and read back at the next batch, so a restart from
-the checkpoint replays a batch with the same watermark. Each batch's output
+written under the checkpoint, so a restart from the checkpoint replays a batch
+with the same watermark. Each batch's output
 is written under its own batch_id folder with overwrite, so a replayed batch
 replaces, never duplicates, its rows.
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,35 +43,50 @@ def _previous_max(spark: SparkSession, state_path: str, batch_id: int):
     return row[0] if row else None
 
 
-def late_rows_writer(out_path: str, state_path: str, delay: str = WATERMARK_DELAY, window: str = "1 minute"):
-    """A foreachBatch function listing each batch's too-late rows."""
+class LateRowsWriter:
+    """A foreachBatch function listing each batch's too-late rows.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    The running largest event time is kept in memory between consecutive
+    batches of one run and persisted per batch; after a restart, or when a
+    batch is replayed, it is read back from what earlier batches persisted.
+    Each batch costs one pass over its rows (the late rows are written while
+    an Observation collects the batch's largest event time) and one small
+    write of the new running maximum.
+    """
+
+    def __init__(self, out_path: str, state_path: str, delay: str = WATERMARK_DELAY, window: str = "1 minute"):
+        self.out_path, self.state_path, self.delay, self.window = out_path, state_path, delay, window
+        self.next_batch, self.running = None, None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        timed = batch.where(F.col("ts").isNotNull()).persist()
-        try:
-            previous = _previous_max(spark, state_path, batch_id)
-            if previous is not None:
-                mark = F.lit(previous).cast("timestamp") - F.expr(f"INTERVAL '{delay}'")
-                late = timed.where(F.window("ts", window)["end"] <= mark).select(
-                    "event_id", "bronze_file", "ts", "project", (mark - F.col("ts")).alias("lateness")
-                )
-                late.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        if batch_id != self.next_batch:
+            self.running = _previous_max(spark, self.state_path, batch_id)
+        previous = self.running
+        timed = batch.where(F.col("ts").isNotNull())
+        if previous is None:
             newest = timed.agg(F.max("ts")).first()[0]
-            if previous is not None and (newest is None or newest < previous):
-                newest = previous
-            spark.createDataFrame([(batch_id, newest)], _MAX_TS).write.mode("overwrite").parquet(
-                f"{state_path}/batch_id={batch_id}"
+        else:
+            seen = Observation(f"late_rows_{batch_id}")
+            mark = F.lit(previous).cast("timestamp") - F.expr(f"INTERVAL '{self.delay}'")
+            late = (
+                timed.observe(seen, F.max("ts").alias("max_ts"))
+                .where(F.window("ts", self.window)["end"] <= mark)
+                .select("event_id", "bronze_file", "ts", "project", (mark - F.col("ts")).alias("lateness"))
             )
-        finally:
-            timed.unpersist()
-
-    return write
+            late.write.mode("overwrite").parquet(f"{self.out_path}/batch_id={batch_id}")
+            newest = seen.get.get("max_ts")
+            if newest is None or newest < previous:
+                newest = previous
+        spark.createDataFrame([(batch_id, newest)], _MAX_TS).write.mode("overwrite").parquet(
+            f"{self.state_path}/batch_id={batch_id}"
+        )
+        self.running, self.next_batch = newest, batch_id + 1
 
 
 def start_late_rows(edits: DataFrame, out_path: str, checkpoint: str, delay: str = WATERMARK_DELAY, available_now: bool = True):
     writer = (
-        edits.writeStream.foreachBatch(late_rows_writer(out_path, f"{checkpoint}/max_event_time", delay))
+        edits.writeStream.foreachBatch(LateRowsWriter(out_path, f"{checkpoint}/max_event_time", delay))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
