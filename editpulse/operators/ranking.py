@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.operators.enrich import ENRICHED_EDITS_CTE
-from editpulse.operators.sliding import _MINUTE_US, _slid_cte, _spikes_sql, cross_project_pages, page_activity, spikes, _edits
+from editpulse.operators.sliding import MINUTE_US, sliding_windows_cte, spikes_sql, cross_project_pages, page_activity, spikes, analytic_edits
 from editpulse.operators.activity import window_struct_sql
 from editpulse.functions.time import utc_wall_clock
 
@@ -80,32 +80,32 @@ def top_cross_project_pages(cross: DataFrame, n: int = DEFAULT_ROWS) -> DataFram
 
 
 def top_pages_per_window_query(spark, folder: str) -> DataFrame:
-    return top_pages_per_window(page_activity(_edits(spark, folder)))
+    return top_pages_per_window(page_activity(analytic_edits(spark, folder)))
 
 
 def top_pages_view_query(spark, folder: str) -> DataFrame:
-    return top_pages_view(page_activity(_edits(spark, folder)))
+    return top_pages_view(page_activity(analytic_edits(spark, folder)))
 
 
 def latest_spikes_query(spark, folder: str) -> DataFrame:
-    return latest_spikes(spikes(_edits(spark, folder)))
+    return latest_spikes(spikes(analytic_edits(spark, folder)))
 
 
 def top_cross_project_pages_query(spark, folder: str) -> DataFrame:
-    return top_cross_project_pages(cross_project_pages(_edits(spark, folder)))
+    return top_cross_project_pages(cross_project_pages(analytic_edits(spark, folder)))
 
 
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, used by the tests.
 
-_PAGES_CTE = f"""{ENRICHED_EDITS_CTE.strip()},{_slid_cte(_MINUTE_US, 10)},
+_PAGES_CTE = f"""{ENRICHED_EDITS_CTE.strip()},{sliding_windows_cte(MINUTE_US, 10)},
 pages AS (
   SELECT start_us, project, page_title, count(*) AS edits FROM slid GROUP BY ALL
 )"""
 
 TOP_PAGES_PER_WINDOW_SQL = f"""
 WITH {_PAGES_CTE}
-SELECT {window_struct_sql('start_us', str(10 * _MINUTE_US))} AS window, project, page_title, edits,
+SELECT {window_struct_sql('start_us', str(10 * MINUTE_US))} AS window, project, page_title, edits,
        CAST(rank() OVER (PARTITION BY start_us ORDER BY edits DESC) AS INTEGER) AS rank
 FROM pages
 QUALIFY rank() OVER (PARTITION BY start_us ORDER BY edits DESC) <= 30
@@ -121,7 +121,7 @@ LIMIT 30
 
 LATEST_SPIKES_SQL = (
     "WITH spikes AS ("
-    + _spikes_sql(_MINUTE_US)
+    + spikes_sql(MINUTE_US)
     + """)
 SELECT CAST("window".start AT TIME ZONE 'UTC' AS TIMESTAMP) AS window_start, project, edits_1m, edits_10m, ratio
 FROM spikes
@@ -131,7 +131,7 @@ LIMIT 30
 )
 
 TOP_CROSS_PROJECT_PAGES_SQL = f"""
-WITH {ENRICHED_EDITS_CTE.strip()},{_slid_cte(_MINUTE_US, 10)},
+WITH {ENRICHED_EDITS_CTE.strip()},{sliding_windows_cte(MINUTE_US, 10)},
 cross_pages AS (
   SELECT start_us, page_title,
          list_sort(list(DISTINCT project) FILTER (WHERE project IS NOT NULL)) AS projects,

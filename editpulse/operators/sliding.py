@@ -49,12 +49,19 @@ def project_sliding_counts(edits: DataFrame, size: str = LONG, slide: str = SHOR
     )
 
 
-def aligned_counts(edits: DataFrame, short: str = SHORT, long: str = LONG) -> DataFrame:
+def aligned_counts(edits: DataFrame, short: str = SHORT, long: str = LONG, method: str = "aggregate") -> DataFrame:
     """Each (short window, non-NULL project) with its short count and the count
     of the long window that ends at the same instant (current period included).
 
-    `long` must be a whole multiple of `short`.
+    `long` must be a whole multiple of `short`. `method="join"` computes the two
+    counts as separate aggregates and joins them on (window end, project), the
+    plan the streaming job can also use; the default takes both from one
+    sliding aggregate with a single shuffle.
     """
+    if method == "join":
+        return _aligned_by_join(edits, short, long)
+    if method != "aggregate":
+        raise ValueError(f"unknown method {method!r}")
     return (
         edits.where(F.col("ts").isNotNull() & F.col("project").isNotNull())
         .select(F.window("ts", long, short).alias("w"), "ts", "project")
@@ -76,6 +83,20 @@ def aligned_counts(edits: DataFrame, short: str = SHORT, long: str = LONG) -> Da
     )
 
 
+def _aligned_by_join(edits: DataFrame, short: str, long: str) -> DataFrame:
+    counted = edits.where(F.col("ts").isNotNull() & F.col("project").isNotNull())
+    short_counts = counted.groupBy(F.window("ts", short).alias("window"), F.col("project")).agg(
+        F.count(F.lit(1)).alias("edits_1m")
+    )
+    long_counts = counted.groupBy(F.window("ts", long, short)["end"].alias("_end"), F.col("project").alias("_project")).agg(
+        F.count(F.lit(1)).alias("edits_10m")
+    )
+    joined = short_counts.join(
+        long_counts, (F.col("window.end") == F.col("_end")) & (F.col("project") == F.col("_project")), "inner"
+    )
+    return joined.select("window", "project", "edits_1m", "edits_10m")
+
+
 def score_spikes(aligned: DataFrame, periods: int = 10, min_baseline: int = MIN_BASELINE, min_ratio: float = MIN_RATIO) -> DataFrame:
     """Ratio of the short count to the baseline's per-period average, a
     Poisson-style score, and the spike filter (both bounds inclusive)."""
@@ -109,46 +130,47 @@ def cross_project_pages(edits: DataFrame, size: str = LONG, slide: str = SHORT,
     )
 
 
-def _edits(spark, folder: str) -> DataFrame:
+def analytic_edits(spark, folder: str) -> DataFrame:
+    """The enriched columns the analytics read; Catalyst prunes the scan to them."""
     return enriched_edits(spark, folder).select("ts", "project", "page_title", "bot")
 
 
 def page_activity_query(spark, folder: str) -> DataFrame:
     """top_pages over a folder's change events."""
-    return page_activity(_edits(spark, folder))
+    return page_activity(analytic_edits(spark, folder))
 
 
 def project_sliding_counts_query(spark, folder: str) -> DataFrame:
-    return project_sliding_counts(_edits(spark, folder))
+    return project_sliding_counts(analytic_edits(spark, folder))
 
 
 def aligned_counts_query(spark, folder: str) -> DataFrame:
-    return aligned_counts(_edits(spark, folder))
+    return aligned_counts(analytic_edits(spark, folder))
 
 
 def spikes_query(spark, folder: str) -> DataFrame:
     """spikes_v2 over a folder's change events: 1 minute against 10."""
-    return spikes(_edits(spark, folder))
+    return spikes(analytic_edits(spark, folder))
 
 
 def spikes_hourly_query(spark, folder: str) -> DataFrame:
     """Hourly spikes: 1 hour against 10 hours, with the minute-based column names."""
-    return spikes(_edits(spark, folder), short="1 hour", long="10 hours")
+    return spikes(analytic_edits(spark, folder), short="1 hour", long="10 hours")
 
 
 def cross_project_pages_query(spark, folder: str) -> DataFrame:
     """crosslang_v2 over a folder's change events."""
-    return cross_project_pages(_edits(spark, folder))
+    return cross_project_pages(analytic_edits(spark, folder))
 
 
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, used by the tests.
 
-_MINUTE_US = 60_000_000
-_HOUR_US = 3_600_000_000
+MINUTE_US = 60_000_000
+HOUR_US = 3_600_000_000
 
 
-def _slid_cte(width_us: int, periods: int) -> str:
+def sliding_windows_cte(width_us: int, periods: int) -> str:
     return f"""
 slid AS (
   SELECT ((epoch_us(ts) // {width_us}) - i) * {width_us} AS start_us, project, page_title
@@ -157,19 +179,19 @@ slid AS (
 
 
 PAGE_ACTIVITY_SQL = f"""
-WITH {ENRICHED_EDITS_CTE.strip()},{_slid_cte(_MINUTE_US, 10)}
-SELECT {window_struct_sql('start_us', str(10 * _MINUTE_US))} AS window, project, page_title, count(*) AS edits
+WITH {ENRICHED_EDITS_CTE.strip()},{sliding_windows_cte(MINUTE_US, 10)}
+SELECT {window_struct_sql('start_us', str(10 * MINUTE_US))} AS window, project, page_title, count(*) AS edits
 FROM slid GROUP BY start_us, project, page_title
 """
 
 PROJECT_SLIDING_COUNTS_SQL = f"""
-WITH {ENRICHED_EDITS_CTE.strip()},{_slid_cte(_MINUTE_US, 10)}
-SELECT {window_struct_sql('start_us', str(10 * _MINUTE_US))} AS window, project, count(*) AS edits_10m
+WITH {ENRICHED_EDITS_CTE.strip()},{sliding_windows_cte(MINUTE_US, 10)}
+SELECT {window_struct_sql('start_us', str(10 * MINUTE_US))} AS window, project, count(*) AS edits_10m
 FROM slid GROUP BY start_us, project
 """
 
 
-def _aligned_sql(width_us: int) -> str:
+def aligned_sql(width_us: int) -> str:
     return f"""
 WITH {ENRICHED_EDITS_CTE.strip()},
 per_period AS (
@@ -184,18 +206,18 @@ aligned AS (
 )"""
 
 
-def _window_of(width_us: int) -> str:
+def window_of(width_us: int) -> str:
     return window_struct_sql("start_us", str(width_us))
 
 
-ALIGNED_COUNTS_SQL = _aligned_sql(_MINUTE_US) + f"""
-SELECT {_window_of(_MINUTE_US)} AS window, project, edits_1m, edits_10m FROM aligned
+ALIGNED_COUNTS_SQL = aligned_sql(MINUTE_US) + f"""
+SELECT {window_of(MINUTE_US)} AS window, project, edits_1m, edits_10m FROM aligned
 """
 
 
-def _spikes_sql(width_us: int) -> str:
-    return _aligned_sql(width_us) + f"""
-SELECT {_window_of(width_us)} AS window, project, edits_1m, edits_10m,
+def spikes_sql(width_us: int) -> str:
+    return aligned_sql(width_us) + f"""
+SELECT {window_of(width_us)} AS window, project, edits_1m, edits_10m,
        edits_1m / greatest(edits_10m::DOUBLE / 10.0, 1e-6) AS ratio,
        (edits_1m - edits_10m::DOUBLE / 10.0) / sqrt(greatest(edits_10m::DOUBLE / 10.0, 1.0)) AS score
 FROM aligned
@@ -203,12 +225,12 @@ WHERE edits_10m >= 5 AND edits_1m / greatest(edits_10m::DOUBLE / 10.0, 1e-6) >=
 """
 
 
-SPIKES_SQL = _spikes_sql(_MINUTE_US)
-SPIKES_HOURLY_SQL = _spikes_sql(_HOUR_US)
+SPIKES_SQL = spikes_sql(MINUTE_US)
+SPIKES_HOURLY_SQL = spikes_sql(HOUR_US)
 
 CROSS_PROJECT_PAGES_SQL = f"""
-WITH {ENRICHED_EDITS_CTE.strip()},{_slid_cte(_MINUTE_US, 10)}
-SELECT {window_struct_sql('start_us', str(10 * _MINUTE_US))} AS window, page_title,
+WITH {ENRICHED_EDITS_CTE.strip()},{sliding_windows_cte(MINUTE_US, 10)}
+SELECT {window_struct_sql('start_us', str(10 * MINUTE_US))} AS window, page_title,
        list_sort(list(DISTINCT project) FILTER (WHERE project IS NOT NULL)) AS projects,
        count(*) AS total_edits,
        CAST(count(DISTINCT project) AS INTEGER) AS n_projects

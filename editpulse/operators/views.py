@@ -11,7 +11,7 @@ from editpulse.operators.sliding import (
     CROSS_PROJECT_PAGES_SQL,
     PAGE_ACTIVITY_SQL,
     SPIKES_SQL,
-    _edits,
+    analytic_edits,
     cross_project_pages,
     page_activity,
     spikes,
@@ -68,15 +68,15 @@ def gold_tables(edits: DataFrame) -> dict[str, DataFrame]:
 
 
 def project_timeline_query(spark, folder: str) -> DataFrame:
-    return project_timeline(project_activity(_edits(spark, folder)))
+    return project_timeline(project_activity(analytic_edits(spark, folder)))
 
 
 def project_pivot_query(spark, folder: str) -> DataFrame:
-    return project_pivot(project_activity(_edits(spark, folder)))
+    return project_pivot(project_activity(analytic_edits(spark, folder)))
 
 
 def gold_row_counts_query(spark, folder: str) -> DataFrame:
-    edits = _edits(spark, folder)
+    edits = analytic_edits(spark, folder)
     return gold_row_counts(
         {
             "by_project": project_activity(edits),

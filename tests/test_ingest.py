@@ -149,3 +149,28 @@ def test_frames_match_duckdb(spark, data_root, sf, which):
         assert_same(ingest.frame_scan(frames), ingest.FEED_FRAME_SCAN_SQL, folder, ("feed_frames",))
     else:
         assert_same(ingest.messages(ingest.frame_scan(frames)), ingest.FEED_MESSAGES_SQL, folder, ("feed_frames",))
+
+
+def test_read_feed_log(spark, scratch):
+    from editpulse.sources.feed_log import read_feed_log
+
+    # A made-up recorded feed: a heartbeat, two messages (one split over two
+    # data lines) and an error event.
+    log = (
+        ": ok\n\n"
+        'event: message\nid: 1\ndata: {"type":"edit",\ndata: "namespace":0}\n\n'
+        "event: error\ndata: boom\n\n"
+        'data: {"type":"new"}\n\n'
+    )
+    with open(f"{scratch}/feed.log", "w", encoding="utf-8") as f:
+        f.write(log)
+    frames = read_feed_log(spark, f"{scratch}/feed.log")
+    got = [(r.event, r.data) for r in ingest.frame_scan(frames).orderBy("frame_seq").collect()]
+    assert got == [
+        ("message", ""),
+        ("message", '{"type":"edit",\n"namespace":0}'),
+        ("error", "boom"),
+        ("message", '{"type":"new"}'),
+    ]
+    kept = [r.value for r in ingest.kept_payloads(frames).orderBy("frame_seq").collect()]
+    assert kept == ['{"type":"edit","namespace":0}', '{"type":"new"}']

@@ -111,3 +111,10 @@ def test_page_activity_law(spark, data_root):
     aligned = sliding.aligned_counts(edits)
     assert aligned.where("edits_1m > edits_10m").count() == 0
     assert aligned.count() == activity.project_activity(edits).where("project IS NOT NULL").count()
+
+
+def test_aligned_counts_join_plan_agrees(spark, data_root):
+    edits = enrich.enriched_edits(spark, f"{data_root}/odd")
+    one = sliding.aligned_counts(edits)
+    joined = sliding.aligned_counts(edits, method="join")
+    assert one.exceptAll(joined).count() == 0 and joined.exceptAll(one).count() == 0
