@@ -33,11 +33,11 @@ def enrich(change_events: DataFrame) -> DataFrame:
     bronze_file, ts, delta_bytes, project, page_title, bot. Downstream queries
     that use only some of these let Catalyst prune the rest from the scan.
     """
-    return change_events.select(
+    return with_event_time(change_events, F.col("meta_dt")).select(
         F.col("rc_id"),
         F.col("meta_id").alias("event_id"),
         F.col("bronze_file"),
-        event_time(F.col("meta_dt")).alias("ts"),
+        F.col("ts"),
         byte_delta(F.col("length_new"), F.col("length_old")).cast("int").alias("delta_bytes"),
         project_key(F.col("server_name"), F.col("wiki")).alias("project"),
         F.col("title").alias("page_title"),
@@ -45,12 +45,21 @@ def enrich(change_events: DataFrame) -> DataFrame:
     )
 
 
+def with_event_time(df: DataFrame, text: Column) -> DataFrame:
+    """Adds `ts`, parsed once per row.
+
+    Every window drops rows whose ts is NULL, and Catalyst pushes that filter
+    below a projection by inlining the expression, which would parse the text
+    twice. Attaching ts through a one-element generator keeps the filter above
+    it; columns the query does not use are still pruned from the scan."""
+    return df.select("*", F.inline(F.array(F.struct(event_time(text).alias("ts")))))
+
+
 def enrich_bronze(bronze: DataFrame) -> DataFrame:
     """Nested bronze records (meta.dt, length.new, ...) -> the four derived columns
     ts, delta_bytes, project, page_title, plus bot; other columns are kept."""
-    return bronze.select(
+    return with_event_time(bronze, F.col("meta.dt")).select(
         "*",
-        event_time(F.col("meta.dt")).alias("ts"),
         byte_delta(F.col("length.new"), F.col("length.old")).cast("int").alias("delta_bytes"),
         project_key(F.col("server_name"), F.col("wiki")).alias("project"),
         F.col("title").alias("page_title"),
