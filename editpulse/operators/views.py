@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.operators.activity import PROJECT_ACTIVITY_SQL, project_activity
+from editpulse.functions.time import utc_wall_clock
 from editpulse.operators.ranking import with_window_start
 from editpulse.operators.sliding import (
     CROSS_PROJECT_PAGES_SQL,
@@ -51,6 +52,17 @@ def project_pivot(by_project: DataFrame, projects: list[str] | None = None) -> D
     return rows.groupBy("window_start").pivot("project", projects).agg(F.sum("edits")).na.fill(0)
 
 
+def chart_matrix(by_project: DataFrame, windows: int = CHART_WINDOWS, projects: list[str] | None = None) -> DataFrame:
+    """The activity chart: the pivoted matrix for the latest `windows` window
+    starts that have data, oldest first. The latest starts come from a
+    TakeOrderedAndProject over the distinct starts (bounded by `windows`), and
+    only their rows are pivoted."""
+    rows = with_window_start(by_project.where(F.col("project").isNotNull()))
+    latest = rows.select("window_start").distinct().orderBy(F.col("window_start").desc()).limit(windows)
+    recent = by_project.join(F.broadcast(latest.withColumn("_start", F.col("window_start"))), utc_wall_clock(F.col("window.start")) == F.col("_start"))
+    return project_pivot(recent.drop("window_start", "_start"), projects).orderBy("window_start")
+
+
 def gold_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per gold table with its number of rows, before any display limit."""
     counts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name, df in tables.items()]

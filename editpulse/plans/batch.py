@@ -34,7 +34,8 @@ def ingest_frames(frames: DataFrame, bronze_path: str, lines_per_file: int = bro
     than re-running the parse."""
     checkpoint_root(frames.sparkSession)
     kept = kept_payloads(frames).checkpoint()
-    bronze.write_lines(kept.orderBy("frame_seq").select("value"), bronze_path, lines_per_file)
+    if not kept.isEmpty():
+        bronze.write_lines(kept.orderBy("frame_seq").select("value"), bronze_path, lines_per_file)
     return kept
 
 
@@ -112,7 +113,8 @@ def silver_edits_query(spark, folder: str) -> DataFrame:
 def frames_to_project_activity(spark, frames: DataFrame, bronze_path: str, gold_path: str) -> DataFrame:
     """Feed frames -> bronze JSON lines -> bronze schema -> enrichment ->
     per-minute project activity (exact distinct pages) -> gold Parquet."""
-    ingest_frames(frames, bronze_path)
+    if ingest_frames(frames, bronze_path).isEmpty():
+        return gold.empty(spark, schemas.BY_PROJECT)
     edits = enrich_bronze(bronze.read_bronze(spark, bronze_path))
     gold.write_gold(project_activity(edits.select("ts", "project", "page_title", "bot")), gold_path, mode="error")
     return gold.read_gold(spark, gold_path, schemas.BY_PROJECT)

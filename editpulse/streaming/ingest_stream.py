@@ -3,7 +3,8 @@
 Frames arrive as files of captured frames (read in arrival order). Each
 micro-batch keeps its article-edit payloads and writes them, in capture order,
 as bronze files of at most 50 lines under bronze/batch_id=<id>, together with
-a ledger row (frame_seq, value) per kept frame. Both are written with
+a ledger row (frame_seq, value) per kept frame; a batch that keeps nothing
+writes no file. Both are written with
 overwrite per batch id, so a batch replayed after a failure replaces its own
 output: with the checkpointed offsets this gives each kept frame exactly once.
 """
@@ -35,6 +36,8 @@ def bronze_batch_writer(bronze_path: str, ledger_path: str, lines_per_file: int
     def write(frames: DataFrame, batch_id: int) -> None:
         kept = kept_payloads(frames).persist()
         try:
+            if kept.isEmpty():
+                return
             (
                 kept.orderBy("frame_seq")
                 .select("value")

@@ -103,3 +103,11 @@ def test_feed_ingest_writes_files_of_at_most_50(spark, data_root):
     assert lines == expected
     frames = pq.read_table(f"{folder}/feed_frames.parquet").num_rows
     assert 0 < len(lines) < frames
+
+
+def test_empty_ingest_writes_no_file(spark):
+    path = workspace(spark, "ingest-empty")
+    # A made-up capture holding only a heartbeat and a non-article event.
+    frames = spark.createDataFrame([(1, ": ok"), (2, 'event: message\ndata: {"type":"log"}')], "frame_seq long, block string")
+    assert batch.ingest_frames(frames, path).count() == 0
+    assert not os.path.exists(path.replace("file:", ""))

@@ -113,3 +113,12 @@ def test_rank_within_window_keeps_ties(spark):
     )
     got = sorted((r.page_title or "", r.rank) for r in ranking.top_pages_per_window(pages, n=2).collect())
     assert got == [("", 2), ("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_chart_matrix_keeps_latest_windows_oldest_first(spark):
+    rows = _by_project(spark, [(12 + (m // 60), m % 60, "a", m, 1, 0.0) for m in range(61)] + [(12, 30, "b", 7, 1, 0.0)])
+    matrix = views.chart_matrix(rows).collect()
+    assert len(matrix) == 60
+    assert matrix[0].window_start.minute == 1 and matrix[-1].window_start.hour == 13
+    assert [r.b for r in matrix if r.window_start.minute == 30 and r.window_start.hour == 12] == [7]
+    assert sum(r.b for r in matrix) == 7
