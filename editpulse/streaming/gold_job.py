@@ -7,6 +7,8 @@ Every gold stream is the batch analytic over a watermarked edit stream:
   window is still open, so a late row can count in some sliding windows only;
 - append mode writes each window once, final, when the watermark passes its
   end, and then drops its state, so state stays bounded by the open windows;
+- every query has one stateful operator, so lateness is judged by the
+  watermark at the start of each micro-batch (see with_state_settings);
 - each table has its own query, checkpoint and Parquet sink (exactly-once via
   the sink's commit log), so one table can be restarted or rebuilt alone.
 
@@ -177,15 +179,25 @@ def start_append(
     return writer.start()
 
 
-def with_state_settings(spark: SparkSession, state_partitions: int | None, rocksdb: bool):
-    """Session settings fixed into a stateful query's checkpoint at its first
-    start: the number of state partitions and the state store. Returns the old
-    values so the caller can restore them after starting."""
+def with_state_settings(spark: SparkSession, state_partitions: int | None, rocksdb: bool, single_operator: bool = True):
+    """Session settings a stateful query takes at its first start: the number of
+    state partitions, the state store, and how late rows are judged. Returns the
+    old values so the caller can restore them after starting.
+
+    With `single_operator`, chained stateful operators are turned off, so Spark
+    judges a row late by the watermark at the start of its own micro-batch (a
+    window that closes in this batch takes no rows of this batch that fall in
+    it after the watermark passed its end). When chained operators are allowed
+    (needed by the spike join), Spark judges lateness by the previous batch's
+    watermark so that rows an upstream operator emits are not dropped
+    downstream, and a window closing in this batch still takes this batch's
+    rows."""
     keys = {
         "spark.sql.shuffle.partitions": str(state_partitions) if state_partitions else None,
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider" if rocksdb else None
         ),
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false" if single_operator else "true",
     }
     old = {}
     for key, value in keys.items():
@@ -220,7 +232,7 @@ def start_gold_job(
     """Starts one query per gold table, each appending to gold_root/<table> with
     checkpoint checkpoint_root/<table>."""
     streams = gold_streams(edits, delay, exact_pages, spike_method)
-    old = with_state_settings(spark, state_partitions, rocksdb)
+    old = with_state_settings(spark, state_partitions, rocksdb, single_operator=spike_method == "aggregate")
     try:
         return [
             start_append(
