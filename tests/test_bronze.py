@@ -111,3 +111,18 @@ def test_empty_ingest_writes_no_file(spark):
     frames = spark.createDataFrame([(1, ": ok"), (2, 'event: message\ndata: {"type":"log"}')], "frame_seq long, block string")
     assert batch.ingest_frames(frames, path).count() == 0
     assert not os.path.exists(path.replace("file:", ""))
+
+
+def test_end_to_end_equals_direct_computation(spark, data_root):
+    from editpulse.operators.activity import project_activity
+    from editpulse.operators.enrich import enrich_bronze
+    from editpulse.operators.ingest import kept_payloads, read_frames
+    from editpulse.sources.bronze import parse_bronze
+
+    folder = f"{data_root}/odd"
+    frames = read_frames(spark, folder)
+    through_files = batch.frames_to_project_activity(spark, frames, workspace(spark, "e2e-bronze"), workspace(spark, "e2e-gold"))
+    records = parse_bronze(kept_payloads(frames).select("value")).drop("_is_object")
+    direct = project_activity(enrich_bronze(records).select("ts", "project", "page_title", "bot"))
+    assert through_files.count() > 0
+    assert through_files.exceptAll(direct).count() == 0 and direct.exceptAll(through_files).count() == 0
