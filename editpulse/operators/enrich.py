@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.time import parse_event_time
+from editpulse.sources.tables import read_table
 
 
 def event_time(meta_dt: Column) -> Column:
@@ -68,7 +69,7 @@ def enrich_bronze(bronze: DataFrame) -> DataFrame:
 
 def read_change_events(spark, folder: str) -> DataFrame:
     """The change_events table of a folder of Parquet tables."""
-    return spark.read.parquet(f"{folder}/change_events.parquet")
+    return read_table(spark, folder, "change_events")
 
 
 def enriched_edits(spark, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.json import is_json_object, is_one_value, numerically_zero_or_absent, string_field, with_parsed_json
 from editpulse.functions.sse import frame_data, frame_event, frame_fields
+from editpulse.sources.tables import read_table
 
 # Change types kept for the bronze layer: page edits and page creations.
 ARTICLE_TYPES = ("edit", "new")
@@ -69,7 +70,7 @@ def kept_payloads(frames: DataFrame) -> DataFrame:
 
 
 def read_frames(spark, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/feed_frames.parquet")
+    return read_table(spark, folder, "feed_frames")
 
 
 def feed_frame_scan_query(spark, folder: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from editpulse.sources.bronze import quality_report, scan_bronze_lines
+from editpulse.sources.tables import read_table
 
 
 def read_bronze_lines(spark, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/bronze_lines.parquet")
+    return read_table(spark, folder, "bronze_lines")
 
 
 def bronze_scan_query(spark, folder: str) -> DataFrame:
