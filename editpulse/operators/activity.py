@@ -15,7 +15,7 @@ single (window, project) group is ever gathered whole into one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.operators.enrich import ENRICHED_EDITS_CTE, enriched_edits
+from editpulse.operators.enrich import ENRICHED_EDITS_CTE, analytic_edits
 
 
 def project_activity(edits: DataFrame, size: str = "1 minute", exact: bool = True, rsd: float = 0.05) -> DataFrame:
@@ -41,12 +41,12 @@ def project_activity(edits: DataFrame, size: str = "1 minute", exact: bool = Tru
 
 def project_activity_query(spark, folder: str) -> DataFrame:
     """by_project over a folder's change events, with the exact distinct page count."""
-    return project_activity(enriched_edits(spark, folder).select("ts", "project", "page_title", "bot"))
+    return project_activity(analytic_edits(spark, folder))
 
 
 def project_activity_approx_query(spark, folder: str) -> DataFrame:
     """by_project with the HyperLogLog++ page estimate, as the streaming job keeps it."""
-    return project_activity(enriched_edits(spark, folder).select("ts", "project", "page_title", "bot"), exact=False)
+    return project_activity(analytic_edits(spark, folder), exact=False)
 
 
 def window_struct_sql(start_us: str, width_us: str) -> str:

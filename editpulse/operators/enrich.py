@@ -72,9 +72,18 @@ def read_change_events(spark, folder: str) -> DataFrame:
     return read_table(spark, folder, "change_events")
 
 
+def analytic_edits(spark, folder: str) -> DataFrame:
+    """The enriched columns the analytics read (ts, project, page_title, bot);
+    Catalyst prunes the scan to the source columns behind them."""
+    return enrich(read_change_events(spark, folder)).select("ts", "project", "page_title", "bot")
+
+
 def enriched_edits(spark, folder: str) -> DataFrame:
-    """Every change event of `folder` with event time, byte delta, project and page keys."""
-    return enrich(read_change_events(spark, folder))
+    """Every change event of `folder` with event time, byte delta, project and page keys.
+
+    A plain projection of the table: it is read as stored, since spreading a
+    small input would cost a shuffle of whole rows for no work to share."""
+    return enrich(spark.read.parquet(f"{folder}/change_events.parquet"))
 
 
 # The same enrichment in DuckDB, used by the tests as an independent statement

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.operators.activity import window_struct_sql
-from editpulse.operators.enrich import ENRICHED_EDITS_CTE, enriched_edits
+from editpulse.operators.enrich import ENRICHED_EDITS_CTE, analytic_edits
 
 # Window sizes of the reference job.
 SHORT = "1 minute"
@@ -130,11 +130,6 @@ def cross_project_pages(edits: DataFrame, size: str = LONG, slide: str = SHORT,
     )
 
 
-def analytic_edits(spark, folder: str) -> DataFrame:
-    """The enriched columns the analytics read; Catalyst prunes the scan to them."""
-    return enriched_edits(spark, folder).select("ts", "project", "page_title", "bot")
-
-
 def page_activity_query(spark, folder: str) -> DataFrame:
     """top_pages over a folder's change events."""
     return page_activity(analytic_edits(spark, folder))
