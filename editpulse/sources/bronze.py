@@ -108,10 +108,25 @@ def to_json_lines(records: DataFrame) -> DataFrame:
     return records.select(F.to_json(F.struct(*records.columns)).alias("value"))
 
 
-def write_lines(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE, mode: str = "error") -> None:
+# Layout of the UTC write-time stamp of a bronze batch (year to second).
+BATCH_STAMP = "yyyyMMdd'T'HHmmss"
+
+
+def write_lines(
+    lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE, mode: str = "error", stamp: bool = False
+) -> None:
     """Writes a one-column text DataFrame as UTF-8 JSON-lines files of at most
-    `lines_per_file` lines. An empty input writes no data file."""
-    lines.write.mode(mode).option("maxRecordsPerFile", lines_per_file).text(path)
+    `lines_per_file` lines. With `stamp`, files go under batch=<UTC write time
+    to the second>, so successive writes into one folder never collide and
+    sort in write order."""
+    writer_input = lines
+    if stamp:
+        stamp_col = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), BATCH_STAMP)
+        writer_input = lines.withColumn("batch", stamp_col)
+    writer = writer_input.write.mode(mode).option("maxRecordsPerFile", lines_per_file)
+    if stamp:
+        writer = writer.partitionBy("batch")
+    writer.text(path)
 
 
 def read_lines(spark, path: str) -> DataFrame:

@@ -126,3 +126,13 @@ def test_end_to_end_equals_direct_computation(spark, data_root):
     direct = project_activity(enrich_bronze(records).select("ts", "project", "page_title", "bot"))
     assert through_files.count() > 0
     assert through_files.exceptAll(direct).count() == 0 and direct.exceptAll(through_files).count() == 0
+
+
+def test_stamped_bronze_batches(spark):
+    path = workspace(spark, "stamped")
+    lines = spark.createDataFrame([(f'{{"n":{i}}}',) for i in range(120)], "value string").coalesce(1)
+    bronze.write_lines(lines, path, mode="append", stamp=True)
+    folders = glob.glob(f"{path.replace('file:', '')}/batch=*")
+    assert len(folders) == 1 and len(os.path.basename(folders[0])) == len("batch=20240101T000000")
+    sizes = sorted(sum(1 for _ in open(f, encoding="utf-8")) for f in glob.glob(f"{folders[0]}/part-*"))
+    assert sizes == [20, 50, 50]
