@@ -35,8 +35,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_length", "word_chars / n_words", 2, 15),
     Rule("symbols", "n_symbols / n_words", None, 0.1),
-    Rule("stop_words", "n_stop_words / n_words", 0.05, None),
-    Rule("repeated_lines", "n_dup_lines / n_lines", None, 0.3),
+    Rule("stop_words", "n_stop_words / n_words", 0.02, None),
+    Rule("repeated_lines", "dup_line_chars / line_chars", None, 0.3),
     Rule("repeated_phrases", "n_repeat_words / n_words", None, 0.5),
 )
 
@@ -92,7 +92,8 @@ def text_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("body") - F.length(F.translate("body", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        F.size("lines").cast("long").alias("n_lines"),
+        F.length(F.array_join("lines", "")).alias("line_chars"),
+        (F.length(F.array_join("lines", "")) - F.length(F.array_join(F.array_distinct("lines"), ""))).alias("dup_line_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _let(F.col("words"), _repeated_words).cast("long").alias("n_repeat_words"),
         F.size(F.filter("words", lambda w: w.isin(*dict.fromkeys(STOP_WORDS)))).cast("long").alias("n_stop_words"),
@@ -109,7 +110,8 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
 
     def fails(rule: Rule) -> Column:
-        value = F.expr(rule.metric.replace("/ n_words", "/ nullif(n_words, 0)").replace("/ n_lines", "/ nullif(n_lines, 0)"))
+        part, whole = rule.metric.split(" / ")
+        value = F.col(part) / F.nullif(F.col(whole), F.lit(0))
         low = F.lit(False) if rule.low is None else value < rule.low
         high = F.lit(False) if rule.high is None else value > rule.high
         return F.when(low | high, F.lit(rule.name))
