@@ -78,12 +78,12 @@ def find_words(texts: Texts) -> Words:
 
 
 class RollingHash:
-    """Hashes any byte range of data in constant time from running sums modulo 2**64."""
+    """Hashes any range of data (bytes or code points) in constant time from running sums modulo 2**64."""
 
     _powers = np.ones(1, np.uint64)
     _inverses = np.ones(1, np.uint64)
 
-    def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
+    def __init__(self, data: np.ndarray):
         if len(self._powers) <= len(data):
             size = max(len(data) + 1, SLICE_BYTES + 1)
             for name, base in (("_powers", BASE), ("_inverses", BASE_INVERSE)):
@@ -91,7 +91,8 @@ class RollingHash:
                 steps[0] = 1
                 setattr(RollingHash, name, np.cumprod(steps, dtype=np.uint64))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * self._powers[: len(data)], out=self.sums[1:])
+        codes = BYTE_CODES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + BASE)
+        np.cumsum(codes * self._powers[: len(data)], out=self.sums[1:])
 
     def ranges(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self._inverses[start])
