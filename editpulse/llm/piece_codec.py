@@ -173,29 +173,35 @@ class Encoder:
         for level in range(1, self.levels):  # what follows a gap does not matter
             keys[level] = np.where(keys[level - 1] & last_letter, keys[level], 0)
         suffixes = self._sort(keys)
-        lows, highs = np.zeros(len(self.searched), np.int64), np.zeros(len(self.searched), np.int64)
+        starts, pieces = [], []
         rank, piece_rank = np.zeros(n, np.int64), np.zeros(len(self.searched), np.int64)
         for level in range(self.levels):
             key = keys[level][suffixes]
-            seen = np.unique(key)
+            if level == 0:
+                change = np.append(True, key[1:] != key[:-1])
+                seen, index = key[change], np.cumsum(change) - 1
+            else:  # longer pieces only occur where the word goes on
+                suffixes, rank, key = suffixes[key > 0], rank[key > 0], key[key > 0]
+                seen, index = np.unique(key, return_inverse=True)
+            if not len(key):
+                break
             base = len(seen) + 1
-            joint = rank * base + np.searchsorted(seen, key)
-            here = self.depth == level
-            first = self.low[:, level]
+            joint = rank * base + index
+            alive, first = piece_rank >= 0, self.low[:, level]
             at = piece_rank * base + np.searchsorted(seen, first)
-            upto = piece_rank * base + np.searchsorted(seen, first + self.width)
-            alive = piece_rank >= 0
-            lows[here & alive] = np.searchsorted(joint, at[here & alive])
-            highs[here & alive] = np.searchsorted(joint, upto[here & alive])
+            here = np.flatnonzero(alive & (self.depth == level))
+            upto = piece_rank[here] * base + np.searchsorted(seen, (first + self.width)[here])
+            low, high = np.searchsorted(joint, at[here]), np.searchsorted(joint, upto)
+            group, place = runs(np.maximum(0, high - low))
+            starts.append(suffixes[low[group] + place])
+            pieces.append(self.searched[here[group]])
             # Longer pieces go on among the suffixes that share all keys so far.
-            distinct = np.concatenate([joint[:1], joint[1:][joint[1:] != joint[:-1]]])
-            rank = np.cumsum(np.concatenate([[False], joint[1:] != joint[:-1]]))
+            change = np.append(True, joint[1:] != joint[:-1])
+            distinct, rank = joint[change], np.cumsum(change) - 1
             whole = np.minimum(np.searchsorted(seen, first), len(seen) - 1)
             place = np.minimum(np.searchsorted(distinct, at), len(distinct) - 1)
             piece_rank = np.where(alive & (seen[whole] == first) & (distinct[place] == at), place, -1)
-        count = np.maximum(0, highs - lows)
-        group, place = runs(count)
-        return suffixes[lows[group] + place], self.searched[group]
+        return np.concatenate(starts), np.concatenate(pieces)
 
     def _sort(self, keys: list[np.ndarray]) -> np.ndarray:
         """Suffixes in order: by the first key, then each run of equal ones by the next."""
@@ -251,7 +257,7 @@ class Encoder:
         v, stop = self.vocabulary, np.append(start[1:], len(codes)) - 1
         where, piece = self.edges(self.letter[codes])
         end = where + v.length[piece]
-        word = np.searchsorted(start, where, "right") - 1
+        word = np.repeat(np.arange(len(start)), stop + 1 - start)[where]
         last = np.full(len(codes) + 1, -1)
         odd = np.unique(word[v.odd[piece]])
         offset = end - start[word]
