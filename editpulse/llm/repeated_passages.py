@@ -3,10 +3,11 @@
 A byte goes if it lies in a string of WINDOW bytes that also starts anywhere
 else. Only suffixes at sampled anchors are looked at first: every window is named
 by the smallest hash of the GRAM-byte strings in it, so equal windows have equal
-anchors. Where all windows of an anchor stand elsewhere too, they are decided.
-The few others go through the suffix sort: each suffix is told by its leading
-tokens (hashes of half a window), sampled splitters deal suffixes out by range,
-each bucket sorts its own, and neighbours are compared, also across buckets.
+anchors. Where all windows of an anchor stand elsewhere too, they are decided; the rest is looked at again in
+blocks of BLOCK windows. The few windows still open, at the ends of passages, go
+through the suffix sort: sampled splitters deal them out by range of their leading
+tokens, each bucket sorts its own, and neighbours are compared, also across
+buckets.
 """
 
 import hashlib
@@ -22,13 +23,14 @@ from editpulse.llm.textbytes import RollingHash, Texts, mix, runs, slices
 
 WINDOW = 400
 GRAM = 128
+BLOCK = 16
 #: Low bits of a sampled hash that hold its place, so that the leftmost of equals wins.
 PLACE_BITS = np.uint64(28)
 
 
 def anchors(texts: Texts, window: int = WINDOW, gram: int = GRAM) -> dict[str, np.ndarray]:
-    """For each anchor: text, first and last window start that it names, and hashes of its gram and of all these windows."""
-    names = ("text", "low", "high", "gram", "context")
+    """For each anchor: text, first and last window start that it names, its place, and hashes of its gram and of all these windows."""
+    names = ("text", "low", "high", "anchor", "gram", "context")
     size, offsets = len(texts.data), texts.offsets
     if size < window:
         return {name: np.zeros(0, np.int64) for name in names}
@@ -54,7 +56,7 @@ def anchors(texts: Texts, window: int = WINDOW, gram: int = GRAM) -> dict[str, n
     context = mix(rolling.ranges(low, high + window) + shape)
     home = offsets[text[first]]
     return dict(
-        zip(names, (text[first], low - home, high - home, value[at].view(np.int64), context.view(np.int64)))
+        zip(names, (text[first], low - home, high - home, at - home, value[at].view(np.int64), context.view(np.int64)))
     )
 
 
@@ -63,34 +65,53 @@ def _sample_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for texts in slices(batch.column("body")):
             found = anchors(texts)
             rows = pa.array(texts.first + found.pop("text"))
-            found = {name: value.astype(np.int32) if name in ("low", "high") else value for name, value in found.items()}
+            found = {name: value.astype(np.int32) if name in ("low", "high", "anchor") else value for name, value in found.items()}
             same = {name: batch.column(name).take(rows) for name in ("doc", "check")}
             yield pa.RecordBatch.from_pydict(same | found)
 
 
-def _window_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each window of the spans asked for: its two leading tokens and where it starts."""
-    half = WINDOW // 2
+def _window_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of the spans asked for, in blocks whose place depends on the anchor alone.
+
+    core is what all windows of a block share. A window is its core, the end of
+    the bytes before it and the start of those after it, so ends (both, BLOCK - 1
+    bytes each) tell the windows of equal cores apart.
+    """
+    reach = np.concatenate([np.arange(BLOCK - 1), WINDOW + np.arange(BLOCK - 1)])
     for batch in batches:
         spans, asked = batch.column("spans"), batch.column("spans").flatten()
         of = np.concatenate([[0], np.cumsum(spans.value_lengths().to_numpy())])
-        low, high, alone = (asked.field(name).to_numpy(zero_copy_only=False) for name in ("low", "high", "alone"))
+        names = ("low", "high", "anchor", "alone")
+        all_low, all_high, all_anchor, all_alone = (asked.field(name).to_numpy(zero_copy_only=False) for name in names)
         for texts in slices(batch.column("body")):
-            a, b = of[texts.first], of[texts.first + len(texts.offsets) - 1]
-            text = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(of[texts.first : texts.first + len(texts.offsets)]))
-            span, place = runs((high[a:b] - low[a:b] + 1).astype(np.int64))
-            start = low[a:b][span] + place
-            at = start + texts.offsets[text[span]]
+            rows = len(texts.offsets) - 1
+            part = slice(of[texts.first], of[texts.first + rows])
+            text = np.repeat(np.arange(rows), np.diff(of[texts.first : texts.first + rows + 1]))
+            low, high, anchor = (x[part].astype(np.int64) for x in (all_low, all_high, all_anchor))
+            near, far = (anchor - high) // BLOCK, (anchor - low) // BLOCK
+            span, place = runs(far - near + 1)
+            first = anchor[span] - (near[span] + place) * BLOCK - BLOCK + 1
+            begin, end = np.maximum(first, low[span]), np.minimum(first + BLOCK - 1, high[span])
+            home = texts.offsets[text[span]]
             rolling = RollingHash(texts.data)
-            rows = pa.array(texts.first + text[span])
+            shape = mix(((begin - first) * BLOCK + end - first).astype(np.uint64))
+            context = mix(rolling.ranges(home + begin, home + end + WINDOW) + shape)
+            ends = texts.data[np.clip((home + first)[:, None] + reach, 0, len(texts.data) - 1)]
+            lengths = np.arange(len(span) + 1, dtype=np.int32) * len(reach)
+            taken = pa.array(texts.first + text[span])
             yield pa.RecordBatch.from_pydict(
                 {
-                    "token": rolling.ranges(at, at + half).view(np.int64),
-                    "next_token": rolling.ranges(at + half, at + WINDOW).view(np.int64),
-                    "doc": batch.column("doc").take(rows),
-                    "check": batch.column("check").take(rows),
-                    "start": start.astype(np.int32),
-                    "alone": alone[a:b][span],
+                    "doc": batch.column("doc").take(taken),
+                    "check": batch.column("check").take(taken),
+                    "low": begin.astype(np.int32),
+                    "high": end.astype(np.int32),
+                    "skip": (begin - first).astype(np.int32),
+                    "core": rolling.ranges(home + first + BLOCK - 1, home + first + WINDOW).view(np.int64),
+                    "context": context.view(np.int64),
+                    "ends": pa.Array.from_buffers(
+                        pa.binary(), len(span), [None, pa.py_buffer(lengths), pa.py_buffer(ends.tobytes())]
+                    ),
+                    "alone": all_alone[part][span],
                 }
             )
 
@@ -158,32 +179,46 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _decide(rows: DataFrame, name: str, context: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose whole context stands elsewhere too, and rows that need a closer look.
+
+    The latter share their name with rows in other contexts; one row shows each
+    context, and is alone if no other row has it.
+    """
+    often = rows.groupBy(name).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(name)
+    found = saved(rows.join(often, name), f"{label}_repeats")
+    rest = [column for column in rows.columns if column not in (name, context, "alone")]
+    contexts = found.groupBy(name, context).agg(
+        F.count(F.lit(1)).alias("n"), F.min("alone").alias("alone"), F.min(F.struct(*rest)).alias("at")
+    )
+    contexts = saved(contexts, f"{label}_contexts")
+    sure = found.join(contexts.where("n > 1").select(name, context), [name, context])
+    mixed = contexts.groupBy(name).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select(name)
+    asked = contexts.join(mixed, name).select(name, "at.*", (F.col("alone") & (F.col("n") == 1)).alias("alone"))
+    return sure.select("doc", "check", "low", "high"), asked
+
+
 def find_repeats(texts: DataFrame) -> DataFrame:
     """(doc, check, spans): the window starts (low to high) of each text in texts (doc, check, body) that are repeated."""
-    sampled = saved(
-        texts.mapInArrow(_sample_anchors, "doc long, check long, low int, high int, gram long, context long"),
-        "passage_anchors",
-    )
-    often = sampled.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    found = saved(sampled.join(often, "gram"), "passage_repeats")
-    contexts = found.groupBy("gram", "context").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "check", "low", "high")).alias("at")
+    sampled = texts.mapInArrow(
+        _sample_anchors, "doc long, check long, low int, high int, anchor int, gram long, context long"
     )
-    contexts = saved(contexts, "passage_contexts")
-    sure = found.join(contexts.where("n > 1").select("gram", "context"), ["gram", "context"]).select(
-        "doc", "check", "low", "high"
+    sampled = saved(sampled, "passage_anchors").withColumn("alone", F.lit(True))
+    sure, asked = _decide(sampled, "gram", "context", "passage")
+    asked = asked.groupBy("doc", "check").agg(F.collect_list(F.struct("low", "high", "anchor", "alone")).alias("spans"))
+    blocks = texts.join(asked, ["doc", "check"]).mapInArrow(
+        _window_blocks,
+        "doc long, check long, low int, high int, skip int, core long, context long, ends binary, alone boolean",
     )
-    # A gram in differing surroundings: one text of each kind shows its windows.
-    mixed = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
-    asked = (
-        contexts.join(mixed, "gram")
-        .select("at.doc", "at.check", F.struct("at.low", "at.high", (F.col("n") == 1).alias("alone")).alias("span"))
-        .groupBy("doc", "check")
-        .agg(F.collect_list("span").alias("spans"))
-    )
-    # Of repeated rows, whose windows are all decided, each shows the same windows; they are never "alone".
-    suffixes = texts.join(asked, ["doc", "check"]).mapInArrow(
-        _window_tokens, "token long, next_token long, doc long, check long, start int, alone boolean"
+    sure_blocks, open_blocks = _decide(saved(blocks, "passage_blocks"), "core", "context", "passage_block")
+    place = F.col("start") - F.col("low") + F.col("skip")
+    suffixes = open_blocks.select("*", F.explode(F.sequence("low", "high")).alias("start")).select(
+        F.col("core").alias("token"),
+        F.xxhash64(place, F.substring("ends", place + 1, F.lit(BLOCK - 1))).alias("next_token"),
+        "doc",
+        "check",
+        "start",
+        "alone",
     )
     suffixes = saved(suffixes, "passage_suffixes")
     sorted_suffixes = saved(
@@ -197,7 +232,10 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     starts = sorted_suffixes.where("repeated AND alone").unionByName(
         edges.where("alone AND NOT repeated").join(across, ["token", "next_token"])
     )
-    spans = sure.unionByName(starts.select("doc", "check", F.col("start").alias("low"), F.col("start").alias("high")))
+    spans = (
+        sure.unionByName(sure_blocks)
+        .unionByName(starts.select("doc", "check", F.col("start").alias("low"), F.col("start").alias("high")))
+    )
     return spans.groupBy("doc", "check").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
