@@ -100,7 +100,7 @@ def _knapsack(size, spare, goal: int) -> list[tuple[int, int]]:
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2, seed: int = 7
 ) -> DataFrame:
-    """doc_id, size, source_size, target, taken, source, copies for every row of docs.
+    """doc_id, size, source_size, target, taken, source, copies, text_key for every row of docs.
 
     size is the number of words (null text: 0). Sources in code-point order,
     null last, weigh as `weights` say, over and over, and share `share` times all
@@ -110,7 +110,7 @@ def mix_sources(
     one; an empty table gives an empty result.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = saved(docs.select("doc_id", "source", words.alias("size")), "mix_sizes")
+    sized = saved(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("text_key")), "mix_sizes")
     sources = with_positions(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), [F.col("source").asc_nulls_last()], "rank"
     )
@@ -142,7 +142,7 @@ def mix_sources(
     )
     # Numbered in one global order, each source and length takes its first rows.
     drawn = with_positions(
-        sized, [F.col("source"), F.col("size"), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")], "place"
+        sized, [F.col("source"), F.col("size"), F.xxhash64(F.lit(seed), "doc_id", "text_key"), F.col("doc_id")], "place"
     )
     firsts = drawn.groupBy("source", "size").agg(F.min("place").alias("first"))
     plan = saved(
@@ -156,7 +156,23 @@ def mix_sources(
     return (
         drawn.alias("d")
         .join(plan.alias("p"), F.expr("d.source <=> p.source AND d.size = p.size"))
-        .select("doc_id", "d.size", "source_size", "target", (F.col("d.size") * copies).alias("taken"), "d.source", copies.alias("copies"))
+        .select("doc_id", "d.size", "source_size", "target", (F.col("d.size") * copies).alias("taken"), "d.source", copies.alias("copies"), "text_key")
+    )
+
+
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The mix itself: each row of docs as often as it is taken, all columns kept.
+
+    Rows that repeat a doc_id and text are taken together, as the first of them.
+    """
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("text_key").cast("string"))
+    taken = mix_sources(docs).groupBy(key.alias("mix_key")).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    keyed = docs.withColumn("text_key", F.xxhash64("text")).withColumn("mix_key", key)
+    return (
+        keyed.join(taken, "mix_key")
+        .dropDuplicates(["mix_key"])
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select(*docs.columns)
     )
 
 

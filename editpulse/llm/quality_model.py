@@ -115,18 +115,18 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, upda
 def score(docs: DataFrame, model: np.ndarray, keep: list[str]) -> DataFrame:
     """The columns in keep plus score, from 0 to 1; a null or empty text gets the bias alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    inputs = docs.select(*keep, F.col("text").alias("scored_text"))
+    inputs = docs.select(*dict.fromkeys([*keep, "text"]))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = shared.value[:-1].astype(np.float64), float(shared.value[-1])
         for batch in batches:
             scores = np.full(batch.num_rows, bias)
-            for texts in slices(batch.column("scored_text")):
+            for texts in slices(batch.column("text")):
                 grams, of = features(texts)
                 sums = np.concatenate([[0.0], np.cumsum(weights[grams])])
                 scores[texts.first : texts.first + len(of) - 1] += (sums[of[1:]] - sums[of[:-1]]) / np.maximum(1, np.diff(of))
             result = pa.array(1 / (1 + np.exp(-np.clip(scores, -35, 35))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], result], [*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], result], [*keep, "score"])
 
     return inputs.mapInArrow(rate, inputs.select(*keep).schema.add("score", "double"))
 
@@ -144,5 +144,11 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """docs without those that the model, trained on them, holds for bad; all columns kept."""
+    model = train(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    return score(docs, model, docs.columns).where(F.col("score") >= CUTOFF).select(*docs.columns)
+
+
 def quality_model_query(spark, folder: str) -> DataFrame:
     return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
