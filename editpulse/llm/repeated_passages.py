@@ -185,7 +185,8 @@ def _decide(rows: DataFrame, name: str, context: str, label: str) -> tuple[DataF
     The latter share their name with rows in other contexts; one row shows each
     context, and is alone if no other row has it.
     """
-    often = rows.groupBy(name).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(name)
+    # Written first, so that Spark can split the join of a name that very many rows have.
+    often = saved(rows.groupBy(name).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(name), f"{label}_often")
     found = saved(rows.join(often, name), f"{label}_repeats")
     rest = [column for column in rows.columns if column not in (name, context, "alone")]
     contexts = found.groupBy(name, context).agg(
@@ -194,6 +195,7 @@ def _decide(rows: DataFrame, name: str, context: str, label: str) -> tuple[DataF
     contexts = saved(contexts, f"{label}_contexts")
     sure = found.join(contexts.where("n > 1").select(name, context), [name, context])
     mixed = contexts.groupBy(name).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select(name)
+    mixed = saved(mixed, f"{label}_mixed")
     asked = contexts.join(mixed, name).select(name, "at.*", (F.col("alone") & (F.col("n") == 1)).alias("alone"))
     return sure.select("doc", "check", "low", "high"), asked
 
