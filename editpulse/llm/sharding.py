@@ -85,7 +85,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = 8) -> DataFra
         ),
         "shard_rows",
     )
-    shared = rows.groupBy("link").count().where("count > 1").select("link")
+    # Written first, so that Spark can split the join of a link that very many rows have.
+    shared = saved(rows.groupBy("link").count().where("count > 1").select("link"), "shard_shared")
     links = saved(rows.select("row", "link").join(shared, "link"), "shard_links")
     quota = _quota(rows.count(), shards)
     linked = propagate(links, quota, rounds)
