@@ -25,7 +25,7 @@ SEPARATOR = 0x2581
 MODEL_FILE = "piece_bpe_32k.model"
 NEVER = 1 << 40
 #: Text that is encoded at a time.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: Words an encoder remembers before it starts afresh.
 KNOWN_WORDS = 2_000_000
 
