@@ -29,10 +29,21 @@ def bracketed_parse(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
+def one_value_parse(text: Column) -> Column:
+    """The bracketed parse, or NULL where text goes on after its value.
+
+    Spark's parser ignores what follows a complete value, so `1] [2` passes
+    inside brackets; as the value of an object's field it does not."""
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(as_field.isNotNull(), bracketed_parse(text))
+
+
 def with_parsed_json(df: DataFrame, text: str, name: str = "_json", **extra: Column) -> DataFrame:
     """Adds the bracketed parse of column `text` as column `name`, computed
     once per row; `extra` columns are computed alongside it the same way."""
-    fields = [bracketed_parse(F.col(text)).alias(name)] + [c.alias(k) for k, c in extra.items()]
+    # An object may repeat a key (RFC 8259 allows it; the last value counts).
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    fields = [one_value_parse(F.col(text)).alias(name)] + [c.alias(k) for k, c in extra.items()]
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 

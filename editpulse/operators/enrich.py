@@ -27,11 +27,11 @@ def project_key(server_name: Column, wiki: Column) -> Column:
     return F.coalesce(server_name, wiki)
 
 
-def enrich(change_events: DataFrame) -> DataFrame:
+def enrich(change_events: DataFrame, *extra: str) -> DataFrame:
     """Flat change events (meta_dt, server_name, ...) -> the enriched edit stream.
 
     One row per input row, repeated deliveries kept. Columns: rc_id, event_id,
-    bronze_file, ts, delta_bytes, project, page_title, bot. Downstream queries
+    bronze_file, ts, delta_bytes, project, page_title, bot, and any extra ones. Queries
     that use only some of these let Catalyst prune the rest from the scan.
     """
     return with_event_time(change_events, F.col("meta_dt")).select(
@@ -43,6 +43,7 @@ def enrich(change_events: DataFrame) -> DataFrame:
         project_key(F.col("server_name"), F.col("wiki")).alias("project"),
         F.col("title").alias("page_title"),
         F.col("bot"),
+        *extra,
     )
 
 
@@ -79,11 +80,8 @@ def analytic_edits(spark, folder: str) -> DataFrame:
 
 
 def enriched_edits(spark, folder: str) -> DataFrame:
-    """Every change event of `folder` with event time, byte delta, project and page keys.
-
-    A plain projection of the table: it is read as stored, since spreading a
-    small input would cost a shuffle of whole rows for no work to share."""
-    return enrich(spark.read.parquet(f"{folder}/change_events.parquet"))
+    """Every change event of `folder` with event time, byte delta, project and page keys."""
+    return enrich(read_change_events(spark, folder))
 
 
 # The same enrichment in DuckDB, used by the tests as an independent statement

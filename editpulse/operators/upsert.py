@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from editpulse import schemas
 from editpulse.functions.time import utc_date
-from editpulse.sources.gold import read_gold
+from editpulse.sources.gold import read_whole_gold
 
 PARTITION = "window_date"
 
@@ -36,7 +36,7 @@ def _table_schema() -> T.StructType:
 
 
 def read_by_project(spark: SparkSession, path: str) -> DataFrame:
-    return read_gold(spark, path, _table_schema()).select(*[f.name for f in schemas.BY_PROJECT.fields])
+    return read_whole_gold(spark, path, _table_schema()).select(*[f.name for f in schemas.BY_PROJECT.fields])
 
 
 def _dates(r0: dt.datetime, r1: dt.datetime) -> list[dt.date]:
@@ -49,18 +49,19 @@ def replace_window_range(
     spark: SparkSession, path: str, recomputed: DataFrame, r0: dt.datetime, r1: dt.datetime, staging: str
 ) -> DataFrame:
     """Merges `recomputed` by_project rows over the table at `path` for windows
-    starting in [r0, r1) (UTC); returns the merged table."""
+    starting in [r0, r1) (UTC); returns the merged table. An unreadable file in a
+    touched date raises an error before anything is overwritten."""
     r0 = r0.astimezone(dt.timezone.utc)
     r1 = r1.astimezone(dt.timezone.utc)
     dates = _dates(r0, r1)
     start = F.col("window.start")
     lo, hi = F.lit(r0).cast("timestamp"), F.lit(r1).cast("timestamp")
     in_range = (start >= lo) & (start < hi)
-    old = read_gold(spark, path, _table_schema()).where(F.col(PARTITION).isin(dates))
+    old = read_whole_gold(spark, path, _table_schema()).where(F.col(PARTITION).isin(dates))
     kept = old.where(~in_range).drop(PARTITION)
     fresh = recomputed.where(in_range).select(*[f.name for f in schemas.BY_PROJECT.fields])
     write_by_project(kept.unionByName(fresh), staging)
-    staged = read_gold(spark, staging, _table_schema())
+    staged = read_whole_gold(spark, staging, _table_schema())
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

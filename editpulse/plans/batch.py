@@ -20,8 +20,11 @@ from editpulse.operators.views import gold_row_counts, gold_tables
 from editpulse.session import checkpoint_root, workspace
 from editpulse.sources import bronze, gold, silver
 
-# Input bronze files merged into one compacted file.
-FILES_PER_COMPACTED_FILE = 1000
+# Text that one compacted file holds, about.
+BYTES_PER_COMPACTED_FILE = 256 << 20
+
+# Lines per file of bronze that only the next step of the same run reads.
+LINES_PER_INTERMEDIATE_FILE = 1_000_000
 
 
 def ingest_frames(frames: DataFrame, bronze_path: str, lines_per_file: int = bronze.LINES_PER_FILE) -> DataFrame:
@@ -55,7 +58,7 @@ def bronze_roundtrip_query(spark, folder: str) -> DataFrame:
     return bronze_roundtrip(spark, read_change_events(spark, folder), workspace(spark, "bronze"))
 
 
-def compact_bronze(spark, change_events: DataFrame, path: str, files_per_output: int = FILES_PER_COMPACTED_FILE) -> DataFrame:
+def compact_bronze(spark, change_events: DataFrame, path: str, bytes_per_file: int = BYTES_PER_COMPACTED_FILE) -> DataFrame:
     """Rewrites bronze records into fewer, larger JSON-lines files.
 
     Every record keeps all its feed fields plus `bronze_file`, the file it first
@@ -64,9 +67,9 @@ def compact_bronze(spark, change_events: DataFrame, path: str, files_per_output:
     input file, however large, has to land in one task. Returns the compacted
     store read back in the flat change-event columns.
     """
-    n_files = change_events.agg(F.count_distinct("bronze_file")).first()[0]
-    n_out = max(1, math.ceil(n_files / files_per_output))
     records = bronze.bronze_records(change_events, full=True, extra=["bronze_file"])
+    size = bronze.to_json_lines(records).agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    n_out = max(1, math.ceil(size / bytes_per_file))
     lines = bronze.to_json_lines(records.repartitionByRange(n_out, "bronze_file", "id"))
     lines.write.text(path)
     return read_compacted(spark, path)
@@ -113,11 +116,11 @@ def silver_edits_query(spark, folder: str) -> DataFrame:
 def frames_to_project_activity(spark, frames: DataFrame, bronze_path: str, gold_path: str) -> DataFrame:
     """Feed frames -> bronze JSON lines -> bronze schema -> enrichment ->
     per-minute project activity (exact distinct pages) -> gold Parquet."""
-    if ingest_frames(frames, bronze_path).isEmpty():
+    if ingest_frames(frames, bronze_path, LINES_PER_INTERMEDIATE_FILE).isEmpty():
         return gold.empty(spark, schemas.BY_PROJECT)
     edits = enrich_bronze(bronze.read_bronze(spark, bronze_path))
     gold.write_gold(project_activity(edits.select("ts", "project", "page_title", "bot")), gold_path, mode="error")
-    return gold.read_gold(spark, gold_path, schemas.BY_PROJECT)
+    return gold.read_whole_gold(spark, gold_path, schemas.BY_PROJECT)
 
 
 def end_to_end_project_activity_query(spark, folder: str) -> DataFrame:
@@ -137,7 +140,7 @@ def backfill_gold(spark, change_events: DataFrame, gold_root: str) -> dict[str,
     out = {}
     for name, table in gold_tables(edits).items():
         gold.write_gold(table, f"{gold_root}/{name}", mode="error")
-        out[name] = gold.read_gold(spark, f"{gold_root}/{name}", schemas.GOLD[name])
+        out[name] = gold.read_whole_gold(spark, f"{gold_root}/{name}", schemas.GOLD[name])
     return out
 
 

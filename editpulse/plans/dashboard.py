@@ -16,7 +16,7 @@ from editpulse.operators.ranking import DEFAULT_ROWS, latest_spikes, top_cross_p
 from editpulse.operators.views import project_timeline
 from editpulse.plans.batch import backfill_gold
 from editpulse.session import workspace
-from editpulse.sources.gold import read_gold
+from editpulse.sources.gold import read_gold, union_by_name
 
 
 def read_gold_tables(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
@@ -34,18 +34,16 @@ def refresh(spark: SparkSession, gold_root: str, rows: int = DEFAULT_ROWS) -> di
     }
 
 
-def view_sizes(views: dict[str, DataFrame]) -> DataFrame:
-    """One row per view with the number of rows it shows."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view"), "n_rows") for name, df in views.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def view_rows(views: dict[str, DataFrame]) -> DataFrame:
+    """All rows that the views show, as one table: `view` names the view, and
+    columns that a view does not have are NULL."""
+    named = [df.select(F.lit(name).alias("view"), "*") for name, df in views.items()]
+    return union_by_name(named)
 
 
 def dashboard_refresh_query(spark, folder: str) -> DataFrame:
     """Backfills gold from a folder's change events, then runs one refresh and
-    reports how many rows each view shows."""
+    returns what its chart and tables show."""
     root = workspace(spark, "gold")
     backfill_gold(spark, read_change_events(spark, folder), root)
-    return view_sizes(refresh(spark, root))
+    return view_rows(refresh(spark, root))

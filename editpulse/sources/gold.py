@@ -24,8 +24,22 @@ def empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def is_missing_path(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err)
+
+
+def read_whole_gold(spark: SparkSession, path: str, schema=schemas.BY_PROJECT) -> DataFrame:
+    """A gold folder in which every row must be present: an unreadable or missing file is an error."""
+    return (
+        spark.read.schema(schema)
+        .option("ignoreCorruptFiles", "false")
+        .option("ignoreMissingFiles", "false")
+        .parquet(path)
+    )
+
+
 def read_gold(spark: SparkSession, path: str, schema=schemas.BY_PROJECT) -> DataFrame:
-    """A gold folder that may be missing, empty, or hold unreadable files.
+    """A gold folder as the dashboard reads it: it may be missing, empty, or hold unreadable files.
 
     Unreadable files (zero-length, not Parquet, removed while listing) are
     skipped; a missing folder gives zero rows with the gold columns.
@@ -38,7 +52,7 @@ def read_gold(spark: SparkSession, path: str, schema=schemas.BY_PROJECT) -> Data
             .parquet(path)
         )
     except AnalysisException as err:
-        if getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err):
+        if is_missing_path(err):
             return empty(spark, schema)
         raise
 

@@ -32,9 +32,13 @@ def with_event_date(enriched: DataFrame) -> DataFrame:
 
 
 def write_silver(enriched: DataFrame, path: str, mode: str = "append") -> None:
-    """Appends enriched edits to the silver table at `path`."""
+    """Appends enriched edits to the silver table at `path`.
+
+    Rows are gathered by date first, a large date in several tasks and small
+    dates together, so the number of files follows the data, not tasks x dates."""
     (
         with_event_date(enriched)
+        .hint("rebalance", "event_date")
         .write.mode(mode)
         .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy("event_date")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from editpulse.operators.ingest import kept_payloads
 from editpulse.sources.bronze import LINES_PER_FILE
+from editpulse.sources.gold import is_missing_path
 
 FRAMES = T.StructType(
     [
@@ -64,5 +65,7 @@ def start_feed_ingest(frames: DataFrame, bronze_path: str, ledger_path: str, che
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     try:
         return spark.read.schema(LEDGER).parquet(ledger_path).select(*LEDGER.fieldNames())
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
         return spark.createDataFrame([], LEDGER)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from editpulse.sources.gold import is_missing_path
 from editpulse.streaming.gold_job import WATERMARK_DELAY
 
 LATE_ROWS = T.StructType(
@@ -37,7 +38,9 @@ _MAX_TS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("
 def _previous_max(spark: SparkSession, state_path: str, batch_id: int):
     try:
         prior = spark.read.schema(_MAX_TS).parquet(state_path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
         return None
     row = prior.agg(F.max("max_ts")).first()
     return row[0] if row else None
@@ -97,5 +100,7 @@ def start_late_rows(edits: DataFrame, out_path: str, checkpoint: str, delay: str
 def read_late_rows(spark: SparkSession, out_path: str) -> DataFrame:
     try:
         return spark.read.schema(LATE_ROWS).parquet(out_path).select(*LATE_ROWS.fieldNames())
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
         return spark.createDataFrame([], LATE_ROWS)

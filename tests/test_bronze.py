@@ -71,7 +71,7 @@ def test_compaction_is_lossless_and_fewer_files(spark, data_root):
     folder = f"{data_root}/sf0.01"
     path = workspace(spark, "compact-test")
     events = read_change_events(spark, folder)
-    back = batch.compact_bronze(spark, events, path, files_per_output=40)
+    back = batch.compact_bronze(spark, events, path, bytes_per_file=1 << 20)
     assert back.columns == events.columns
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
     n_in = events.select("bronze_file").distinct().count()

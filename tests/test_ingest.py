@@ -103,13 +103,7 @@ def _strict_json(text):
     def no_constants(name):
         raise ValueError(name)
 
-    def unique_keys(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-
-    return json.loads(text, parse_constant=no_constants, object_pairs_hook=unique_keys)
+    return json.loads(text, parse_constant=no_constants)
 
 
 def _is_zero(ns):
