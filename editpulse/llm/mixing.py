@@ -62,10 +62,15 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
         left -= more * int(size[k])
     spare = count - take
     if left > SEARCH_WORDS:
-        # Every spare document is longer than what is left: take one if that is nearer.
-        free = np.flatnonzero(spare)
-        if len(free) and size[free[-1]] < 2 * left:
-            take[free[-1]] += 1
+        # Every spare document is longer than what is left: take the shortest of
+        # them, and give back shorter ones for what it is too long.
+        free = np.flatnonzero(spare)[-1]
+        shorter = (size < size[free]) & (take > 0)
+        surplus = int(size[free]) - left
+        back = fit_lengths(size[shorter], take[shorter], surplus)
+        if abs(surplus - int((back * size[shorter]).sum())) < left:
+            take[free] += 1
+            take[shorter] -= back
     else:
         for k, n in _knapsack(size, spare, left):
             take[k] += n

@@ -85,7 +85,9 @@ def sketch(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 
 def _compare(group: pa.Table, threshold: float, bands: int) -> dict[str, np.ndarray]:
     """Linked texts of one unit of work: number of linked documents, and the smallest text reached."""
-    group = group.combine_chunks()
+    # Repeated rows of a table bring a text more than once.
+    _, once = np.unique(group.column("text_no").to_numpy(), return_index=True)
+    group = group.take(pa.array(once)).combine_chunks()
     column = lambda name: group.column(name).to_numpy()
     text, copies, block = column("text_no"), column("copies"), column("block")
     low, high, band = (int(group.column(name)[0].as_py()) for name in ("low", "high", "band"))
