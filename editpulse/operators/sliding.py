@@ -4,7 +4,8 @@ cross-project titles.
 Windows are half-open [start, end), aligned to the epoch. A `size` window
 sliding by `slide` holds each row in size/slide windows; Spark's `window()`
 expands each row into those windows inside whole-stage codegen, right before
-a map-side partial aggregate, so the expansion never reaches the shuffle.
+a map-side partial aggregate. Busy keys shrink there; a page edited once still
+sends a row for each of its windows.
 
 Spikes compare a project's short count with the long window ending at the
 same instant. Both come out of ONE sliding aggregate: a long window ending at
