@@ -168,3 +168,14 @@ def test_read_feed_log(spark, scratch):
     ]
     kept = [r.value for r in ingest.kept_payloads(frames).orderBy("frame_seq").collect()]
     assert kept == ['{"type":"edit","namespace":0}', '{"type":"new"}']
+
+
+def test_feed_logs_are_read_in_order_of_names(spark, scratch):
+    from editpulse.sources.feed_log import read_feed_log
+
+    # Made-up frames; the second log is larger, so Spark reads it first.
+    for name, numbers in (("a.log", range(3)), ("b.log", range(3, 400))):
+        with open(f"{scratch}/{name}", "w") as log:
+            log.write("".join(f"data: {n}\n\n" for n in numbers))
+    frames = read_feed_log(spark, scratch).orderBy("frame_seq").collect()
+    assert [f.block.strip() for f in frames] == [f"data: {n}" for n in range(400)]
