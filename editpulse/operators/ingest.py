@@ -16,8 +16,8 @@ from editpulse.sources.tables import read_table
 ARTICLE_TYPES = ("edit", "new")
 
 
-def frame_scan(frames: DataFrame) -> DataFrame:
-    """(frame_seq, block) -> (frame_seq, event, data).
+def frame_scan(frames: DataFrame, *keep: str) -> DataFrame:
+    """(frame_seq, block) -> (frame_seq, event, data) and the columns in keep.
 
     The block's lines are split and parsed once per frame and attached by a
     one-element generator, so filters on event or data downstream read the
@@ -26,12 +26,12 @@ def frame_scan(frames: DataFrame) -> DataFrame:
     named = F.inline(
         F.array(F.struct(frame_event(F.col("_fields")).alias("event"), frame_data(F.col("_fields")).alias("data")))
     )
-    return frames.select("frame_seq", fields).select("frame_seq", named)
+    return frames.select("frame_seq", *keep, fields).select("frame_seq", *keep, named)
 
 
-def messages(scanned: DataFrame) -> DataFrame:
+def messages(scanned: DataFrame, *keep: str) -> DataFrame:
     """Keeps 'message' frames (case-sensitive) whose data is not empty."""
-    return scanned.where((F.col("event") == "message") & (F.col("data") != "")).select("frame_seq", "data")
+    return scanned.where((F.col("event") == "message") & (F.col("data") != "")).select("frame_seq", *keep, "data")
 
 
 def payloads(message_rows: DataFrame) -> DataFrame:
@@ -64,9 +64,10 @@ def bronze_value(data) -> F.Column:
     return F.translate(data, "\r\n", "")
 
 
-def kept_payloads(frames: DataFrame) -> DataFrame:
-    """(frame_seq, value): the bronze line of every kept frame, repeats kept."""
-    return article_edits(messages(frame_scan(frames))).select("frame_seq", bronze_value(F.col("data")).alias("value"))
+def kept_payloads(frames: DataFrame, *keep: str) -> DataFrame:
+    """(frame_seq, value) and the columns in keep: the bronze line of every kept frame, repeats kept."""
+    kept = article_edits(messages(frame_scan(frames, *keep), *keep))
+    return kept.select("frame_seq", *keep, bronze_value(F.col("data")).alias("value"))
 
 
 def read_frames(spark, folder: str) -> DataFrame:
