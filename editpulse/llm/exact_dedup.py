@@ -52,8 +52,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("text_sha256"))
     winners = mark_copies(docs).where("kept").select(key.alias("winner_key")).distinct()
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), UPPER, UPPER.lower()), 256)
-    keyed = docs.withColumn("winner_key", F.concat_ws(":", F.col("doc_id").cast("string"), digest))
-    return keyed.join(winners, "winner_key", "left_semi").dropDuplicates(["winner_key"]).select(*docs.columns)
+    # Packed into one column, so that no name in docs can clash with the key's.
+    keyed = docs.select(F.concat_ws(":", F.col("doc_id").cast("string"), digest).alias("winner_key"), F.struct("*").alias("row"))
+    return keyed.join(winners, "winner_key", "left_semi").dropDuplicates(["winner_key"]).select("row.*")
 
 
 def exact_dedup_query(spark, folder: str) -> DataFrame:

@@ -170,14 +170,14 @@ def take_mix(docs: DataFrame) -> DataFrame:
 
     Rows that repeat a doc_id and text are taken together, as the first of them.
     """
-    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("text_key").cast("string"))
-    taken = mix_sources(docs).groupBy(key.alias("mix_key")).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    keyed = docs.withColumn("text_key", F.xxhash64("text")).withColumn("mix_key", key)
+    key = lambda text_key: F.concat_ws(":", F.col("doc_id").cast("string"), text_key.cast("string")).alias("mix_key")
+    taken = mix_sources(docs).groupBy(key(F.col("text_key"))).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    keyed = docs.select(key(F.xxhash64("text")), F.struct("*").alias("row"))
     return (
         keyed.join(taken, "mix_key")
         .dropDuplicates(["mix_key"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*docs.columns)
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("row.*")
     )
 
 

@@ -112,8 +112,8 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, upda
     return np.frombuffer(models[0][0], np.float32) if models else np.zeros(WEIGHTS + 1, np.float32)
 
 
-def score(docs: DataFrame, model: np.ndarray, keep: list[str]) -> DataFrame:
-    """The columns in keep plus score, from 0 to 1; a null or empty text gets the bias alone."""
+def score(docs: DataFrame, model: np.ndarray, keep: list[str], name: str = "score") -> DataFrame:
+    """The columns in keep plus the score, from 0 to 1, under `name`; a null or empty text gets the bias alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     inputs = docs.select(*dict.fromkeys([*keep, "text"]))
 
@@ -126,9 +126,9 @@ def score(docs: DataFrame, model: np.ndarray, keep: list[str]) -> DataFrame:
                 sums = np.concatenate([[0.0], np.cumsum(weights[grams])])
                 scores[texts.first : texts.first + len(of) - 1] += (sums[of[1:]] - sums[of[:-1]]) / np.maximum(1, np.diff(of))
             result = pa.array(1 / (1 + np.exp(-np.clip(scores, -35, 35))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], result], [*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], result], [*keep, name])
 
-    return inputs.mapInArrow(rate, inputs.select(*keep).schema.add("score", "double"))
+    return inputs.mapInArrow(rate, inputs.select(*keep).schema.add(name, "double"))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -147,7 +147,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """docs without those that the model, trained on them, holds for bad; all columns kept."""
     model = train(docs, labels.where(~is_held_out(F.col("doc_id"))))
-    return score(docs, model, docs.columns).where(F.col("score") >= CUTOFF).select(*docs.columns)
+    name = "score_" + max(docs.columns, key=len)  # longer than any column, so none has it
+    return score(docs, model, docs.columns, name).where(F.col(name) >= CUTOFF).select(*docs.columns)
 
 
 def quality_model_query(spark, folder: str) -> DataFrame:

@@ -232,11 +232,15 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """docs with one document of each class: the one that names it, all columns kept."""
+    """docs with one document of each class: the one that names it, all columns kept.
+
+    Rows that repeat this document's doc_id and text stay with it.
+    """
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("text_key"))
     kept = link_similar(docs).where("doc_id <=> class_id").select(key.alias("kept_key")).distinct()
-    keyed = docs.withColumn("kept_key", F.concat_ws(":", F.col("doc_id").cast("string"), F.md5(F.coalesce("text", F.lit("")))))
-    return keyed.join(kept, "kept_key", "left_semi").select(*docs.columns)
+    own_key = F.concat_ws(":", F.col("doc_id").cast("string"), F.md5(F.coalesce("text", F.lit(""))))
+    keyed = docs.select(own_key.alias("kept_key"), F.struct("*").alias("row"))
+    return keyed.join(kept, "kept_key", "left_semi").select("row.*")
 
 
 def similarity_join_query(spark, folder: str) -> DataFrame:

@@ -192,13 +192,49 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for job in (exact_dedup.mark_copies, similarity_join.link_similar, repeated_passages.remove_repeats, mixing.mix_sources, sharding.assign_shards, quality_rules.apply_rules):
         assert job(none).count() == 0, job.__name__
+    for job in (exact_dedup.drop_copies, similarity_join.drop_similar, mixing.take_mix):
+        assert job(none).count() == 0, job.__name__
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality_model.score_quality(none, labels).isEmpty()
+    assert {r.score for r in quality_model.score_quality(docs, labels).collect()} == {0.5}
+    model = os.path.join(os.environ["TOKENIZER_DIR"], piece_codec.MODEL_FILE)
+    assert piece_codec.encode_texts(none, model, ["doc_id"]).isEmpty()
+    assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+    assert chat_format.chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
+
+
+def test_columns_named_like_those_the_jobs_add(spark, docs):
+    """The stages of a pipeline keep columns that share a name with a helper column."""
+    names = ["size", "copies", "text_key", "mix_key", "kept_key", "winner_key", "copy", "score", "place", "bands"]
+    clashing = docs.select("*", *(F.lit("mine").alias(name) for name in names))
+    labels = spark.createDataFrame([(k, int(k < 40)) for k in range(60)], "doc_id long, quality int")
+    stages = (exact_dedup.drop_copies, similarity_join.drop_similar, mixing.take_mix, lambda d: quality_model.keep_good(d, labels))
+    for stage in stages:
+        kept = stage(clashing)
+        assert kept.columns == clashing.columns
+        assert {tuple(r) for r in kept.select(*names).distinct().collect()} == {("mine",) * len(names)}
+
+
+def test_one_very_long_text(spark):
+    # Made-up words; the text is far longer than the batches the jobs work in.
+    long = " ".join(f"w{k * 7919 % 100_003}" for k in range(600_000))
+    docs = spark.createDataFrame([(1, long), (2, long), (3, "short")], "doc_id long, text string")
+    removed = {r.doc_id: (r.n_removed, r.n_spans) for r in repeated_passages.remove_repeats(docs).collect()}
+    assert removed == {1: (len(long), 1), 2: (len(long), 1), 3: (0, 0)}
+    assert {r.doc_id: r.n_links for r in similarity_join.link_similar(docs).collect()} == {1: 1, 2: 1, 3: 0}
+    assert {r.doc_id: r.n_words for r in quality_rules.apply_rules(docs).collect()} == {1: 600_000, 2: 600_000, 3: 1}
+    model = os.path.join(os.environ["TOKENIZER_DIR"], piece_codec.MODEL_FILE)
+    assert {r.doc_id: r.decoded == r.text for r in piece_codec.encode_texts(docs, model, ["doc_id", "text"]).collect()} == {1: True, 2: True, 3: True}
 
 
-def test_pipeline_stages_keep_document_columns(spark, data_root):
-    folder = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_pipeline_stages_keep_document_columns(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns, name
         docs = kept.cache()
-    assert corpus_pipeline.run(spark, folder).where(F.size("token_ids") == 0).isEmpty()
+    bare = corpus_pipeline.run(spark, folder).where(F.size("token_ids") == 0)
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    assert bare.join(texts, "doc_id").where("length(text) > 0").isEmpty()
