@@ -1,78 +1,82 @@
 """Sharding by balanced label propagation.
 
 Documents that share a link (here: equal texts) should lie in one shard, and all
-shards must hold equally many documents. Linked documents start in hashed shards
-and move, round by round, towards the shard that holds most of their neighbours,
-as far as it has room. Documents without links then fill the shards up.
+shards must hold equally many documents. Documents start in hashed shards and take
+the shard that holds most of their neighbours. Where that shard has no room for
+all who want it, a plan made from counts says which groups go elsewhere.
 """
 
+import heapq
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.llm.tables import read_table, saved, with_positions
 
-#: Moves into a nearly full shard are let in by hash bucket.
-BUCKETS = 1024
-
 
 def _quota(rows: int, shards: int) -> list[int]:
     return [rows // shards + (s < rows % shards) for s in range(shards)]
 
 
-def _sizes(labels: DataFrame, shards: int) -> list[int]:
-    found = dict(labels.groupBy("shard").count().collect())
-    return [found.get(s, 0) for s in range(shards)]
+def propagate(rows: DataFrame, shards: int) -> DataFrame:
+    """(link, n, wish) for the links of rows (row, link): number of rows and the shard they agree on.
+
+    Each row has one link, so its neighbours are the rows of that link and one
+    round of votes settles them. Votes are counted by shard: a link with very
+    many rows costs as many votes as there are shards, not pairs.
+    """
+    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
+    votes = rows.groupBy("link", start.alias("to")).agg(F.count(F.lit(1)).alias("votes"))
+    return votes.groupBy("link").agg(
+        F.sum("votes").alias("n"), F.max_by("to", F.struct("votes", F.xxhash64("link", "to"))).alias("wish")
+    )
 
 
-def propagate(links: DataFrame, quota: list[int], rounds: int) -> DataFrame:
-    """Shards for the linked rows: (row, shard) from links (row, link).
+def balance(classes: list[tuple[int, int, int]], quota: list[int]) -> list[tuple[int, int, int, int, int, int]]:
+    """Ranges of rows for each shard: (n, wish, first, end, shard, slot of the first row).
 
-    links holds each pair once and only links of two or more rows. A link counts
-    its rows by shard, so a link with very many rows costs as many votes as there
-    are shards, not pairs. No shard grows past its quota by a move.
+    classes counts the groups of n rows that want the same shard: (n, wish, groups).
+    Rows are numbered in the order of n, wish and group. Large groups choose
+    first: the shard they want, else the fullest that has room. A group is cut only
+    if no shard has room for all of it, and then fills the emptiest shard.
     """
-    shards = len(quota)
-    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-    labels = saved(links.select("row").distinct().select("row", start.alias("shard")), "shard_labels")
-    for _ in range(rounds):
-        room = [q - n for q, n in zip(quota, _sizes(labels, shards))]
-        placed = links.join(labels, "row")
-        votes = placed.groupBy("link", F.col("shard").alias("to")).agg(F.count(F.lit(1)).alias("votes"))
-        open_shards = F.col("to").isin([s for s in range(shards) if room[s] > 0])
-        wishes = (
-            placed.join(votes, "link")
-            .where(open_shards | (F.col("to") == F.col("shard")))
-            .groupBy("row", "shard", "to")
-            .agg(F.sum("votes").alias("votes"), F.min("link").alias("link"))
-            .groupBy("row", "shard")
-            .agg(F.max_by("to", F.struct("votes", F.xxhash64("link", "to"))).alias("to"))
-            .withColumn("bucket", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(BUCKETS)).cast("int"))
-        )
-        wishes = saved(wishes, "shard_wishes")
-        asked = wishes.where("to != shard").groupBy("to", "bucket").count().collect()
-        if not asked:
-            return labels
-        limits = []
-        for shard in range(shards):
-            left, limit = room[shard], 0
-            wanted = {r["bucket"]: r["count"] for r in asked if r["to"] == shard}
-            while limit < BUCKETS and wanted.get(limit, 0) <= left:
-                left -= wanted.get(limit, 0)
-                limit += 1
-            limits.append(limit)
-        may_move = F.col("bucket") < F.get(F.array(*map(F.lit, limits)), F.col("to"))
-        labels = wishes.select("row", F.when(may_move, F.col("to")).otherwise(F.col("shard")).alias("shard"))
-    return labels
-
-
-def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = 8) -> DataFrame:
+    room, ranges, waiting, first = list(quota), [], [], 0
+    for n, wish, groups in sorted(classes):
+        waiting.append((-n, wish, first, groups, n))
+        first += n * groups
+    heapq.heapify(waiting)
+
+    def fill(shard: int, rows: int) -> None:
+        ranges.append((n, wish, first, first + rows, shard, quota[shard] - room[shard]))
+        room[shard] -= rows
+
+    while waiting:
+        left, wish, first, groups, n = heapq.heappop(waiting)
+        left = -left  # rows of each group; fewer than n if the group was cut before
+        for shard in sorted(range(len(quota)), key=lambda s: (s != wish, room[s])):
+            whole = min(groups, room[shard] // left)
+            if whole:
+                fill(shard, whole * left)
+                first, groups = first + whole * left, groups - whole
+        if groups:
+            shard = max(range(len(quota)), key=room.__getitem__)
+            part = room[shard]
+            fill(shard, part)
+            heapq.heappush(waiting, (part - left, wish, first + part, 1, n))
+            if groups > 1:
+                heapq.heappush(waiting, (-left, wish, first + left, groups - 1, n))
+    return ranges
+
+
+def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot, grown_shard for every row of docs.
 
     Law "rows": row counts of any two shards differ by one at most. slot numbers
     the rows of a shard from 0. size is the text's UTF-8 bytes plus 1; a null text
     counts as empty. Rows with equal texts are linked, empty texts too. A group
-    larger than a shard fills one shard after another. grown_shard is null, as
-    this law moves rows when a shard is added.
+    larger than a shard fills one shard after another; other groups are cut only
+    if no shard has room left for them. grown_shard is null, as this law moves
+    rows when a shard is added.
     """
     body = F.coalesce("text", F.lit(""))
     rows = saved(
@@ -86,40 +90,27 @@ def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = 8) -> DataFra
         "shard_rows",
     )
     # Written first, so that Spark can split the join of a link that very many rows have.
-    shared = saved(rows.groupBy("link").count().where("count > 1").select("link"), "shard_shared")
-    links = saved(rows.select("row", "link").join(shared, "link"), "shard_links")
-    quota = _quota(rows.count(), shards)
-    linked = propagate(links, quota, rounds)
-    single = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-    placed = (
-        rows.join(linked.withColumnRenamed("shard", "linked_shard"), "row", "left")
-        .withColumn("shard", F.coalesce("linked_shard", single))
-        .withColumn("alone", F.col("linked_shard").isNull())
-    )
-    # In one global order each shard's rows stand together, those without links
-    # last; rows past the quota move on to the free slots of other shards.
-    ordered = with_positions(placed, ["shard", "alone", "link", "row"], "place")
-    sizes = _sizes(ordered, shards)
-    first = [sum(sizes[:s]) for s in range(shards)]
-    over = [max(0, n - q) for n, q in zip(sizes, quota)]
-    free = [max(0, q - n) for n, q in zip(sizes, quota)]
-    at = lambda values, index: F.get(F.array(*(F.lit(v).cast("long") for v in values)), index)
-    rank = F.col("place") - at(first, F.col("shard"))
-    spill = rank - at(quota, F.col("shard")) + at([sum(over[:s]) for s in range(shards)], F.col("shard"))
-    filled = [sum(free[: s + 1]) for s in range(shards)]
-    to = F.size(F.filter(F.array(*(F.lit(v).cast("long") for v in filled)), lambda full: full <= F.col("spill")))
-    moved = ordered.select("*", rank.alias("rank"), spill.alias("spill")).withColumn(
-        "to", F.when(F.col("rank") >= at(quota, F.col("shard")), to)
+    groups = saved(propagate(rows, shards), "shard_groups")
+    # At most about sqrt(2 * shards * rows) classes, as their sizes differ.
+    classes = [tuple(r) for r in groups.groupBy("n", "wish").count().collect()]
+    quota = _quota(sum(n * count for n, _, count in classes), shards)
+    plan = docs.sparkSession.createDataFrame(
+        balance(classes, quota), "n long, wish int, first long, end long, shard int, first_slot long"
     )
-    slot = at(sizes, F.col("to")) + F.col("spill") - at([f - n for f, n in zip(filled, free)], F.col("to"))
-    return moved.select(
-        "doc_id",
-        "size",
-        "text_crc32",
-        F.lit("rows").alias("law"),
-        F.coalesce("to", "shard").alias("shard"),
-        F.coalesce(slot, F.col("rank")).alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"),
+    # In one global order the rows of a group stand together, so each range of the plan is a run of rows.
+    ordered = with_positions(rows.join(groups, "link"), ["n", "wish", "link", "row"], "place")
+    return (
+        ordered.join(F.broadcast(plan), ["n", "wish"])
+        .where("place >= first AND place < end")
+        .select(
+            "doc_id",
+            "size",
+            "text_crc32",
+            F.lit("rows").alias("law"),
+            "shard",
+            (F.col("first_slot") + F.col("place") - F.col("first")).alias("slot"),
+            F.lit(None).cast("int").alias("grown_shard"),
+        )
     )
 
 

@@ -151,6 +151,15 @@ def test_shards_are_even_and_keep_copies_together(docs):
     assert len({r.shard for r in rows if text[r.doc_id] == text[0]}) == 1
 
 
+def test_shards_cut_only_groups_larger_than_a_shard(spark):
+    # Of 50,000 rows a third have one text and 5.5% another; a shard holds 6.25%. The rest is groups of three and single rows.
+    name = F.when(F.col("id") < 16_667, "large").when(F.col("id") < 19_417, "fits").when(F.col("id") < 40_417, F.floor((F.col("id") - 19_417) / 3).cast("string"))
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.coalesce(name, F.concat(F.lit("single "), "id")).alias("text"))
+    rows = sharding.assign_shards(docs).join(docs, "doc_id").groupBy("text").agg(F.countDistinct("shard").alias("shards")).collect()
+    found = {r.text: r.shards for r in rows}
+    assert found.pop("large") == 6 and set(found.values()) == {1}
+
+
 def test_quality_model_tells_held_out_junk(spark):
     draw = random.Random(1)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
