@@ -1,10 +1,12 @@
 """Labelled pages from which the page model learns.
 
 All texts and layouts here are made up. Each page puts article text into one of
-the usual containers and other page parts before, inside and after it. The
-attribute data-main marks where article text starts ("1") and stops ("0").
+the usual containers, or straight into the body, and other page parts before,
+inside and after it. The attribute data-main marks where article text starts ("1")
+and stops ("0").
 """
 
+import re
 from random import Random
 
 CONTAINERS = (
@@ -18,6 +20,14 @@ CONTAINERS = (
     '<div role="main" data-main="1"><div class="body">{}</div></div>',
     '<div class="page"><div class="main"><article data-main="1"><header><h1>Of lamps</h1></header>{}</article></div></div>',
 )
+#: Text that stands in the body without an element of its own.
+STRAIGHT = (
+    "The lamps of the harbour are older than the town hall, and most of them still burn oil.<br><br>",
+    "On feast days the children carry small lamps of paper along the pier, and the boats answer with their horns.<br>",
+    "<b>Of lamps</b><br>",
+    "See also <a href='/glass'>the glass makers</a>.<br>",
+    "It is so.<br>",
+)
 PARTS = (
     '<nav><ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li><li><a href="/shop">Shop</a></li></ul></nav>',
     '<div class="menu navigation"><a href="/a">First</a> <a href="/b">Second</a> <a href="/c">Third</a></div>',
@@ -50,13 +60,14 @@ TEXTS = (
     "<table><tr><th>Year</th><td>Lamps</td></tr><tr><td>1880</td><td>Forty</td></tr></table>",
     "<pre>one lamp, two lamps</pre>",
     "<figure><figcaption>The lamp at the pier</figcaption></figure>",
+    "<p>The light falls off as <math><mi>I</mi><mo>=</mo><mi>P</mi><mo>/</mo><msup><mi>r</mi><mn>2</mn></msup></math> with the way it goes.</p>",
     "<section><h3>Sources</h3><p>Letters of the keepers, kept in the town hall.</p></section>",
 )
 
 
-def labelled_pages(number: int = 400, seed: int = 11) -> list[str]:
+def labelled_pages(number: int = 600, seed: int = 11) -> list[str]:
     draw, pages = Random(seed), []
-    for k in range(number):
+    for k in range(number - number // 3):
         body = draw.choices(TEXTS, k=draw.randint(2, 9))
         if draw.random() < 0.4:
             inner = draw.choice(PARTS).replace(" ", ' data-main="0" ', 1) if draw.random() < 0.9 else ""
@@ -64,5 +75,16 @@ def labelled_pages(number: int = 400, seed: int = 11) -> list[str]:
             body.insert(draw.randint(1, len(body)), inner)
         before, after = draw.sample(PARTS, draw.randint(1, 4)), draw.sample(PARTS, draw.randint(1, 4))
         main = CONTAINERS[k % len(CONTAINERS)].format("".join(body))
-        pages.append(f"<html><body>{''.join(before)}{main}{''.join(after)}</body></html>")
+        # The head may stay open and the body's tag be left out.
+        start = draw.choice(("<body>", "<head><title>The Paper</title></head><body>", "<head><title>The Paper</title>"))
+        pages.append(f"<html>{start}{''.join(before)}{main}{''.join(after)}")
+    for k in range(number // 3):
+        body = draw.choices(STRAIGHT, k=draw.randint(1, 5)) if k % 3 else []
+        body += draw.choices(TEXTS, k=draw.randint(2, 7)) if k % 3 < 2 else []
+        draw.shuffle(body)
+        before, after = (
+            "".join(re.sub(r"^<(\w+)", r'<\1 data-main="0"', part) for part in draw.sample(PARTS, draw.randint(0, 3)))
+            for _ in range(2)
+        )
+        pages.append(f'<html><body data-main="1">{before}{"".join(body)}{after}</body></html>')
     return pages

@@ -26,7 +26,10 @@ BLOCKS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre search section "
     "select summary table tbody td textarea tfoot th thead tr ul".split()
 )
-HIDDEN = frozenset("head script style template noscript title svg iframe object canvas audio video math".split())
+HIDDEN = frozenset("script style template noscript title svg iframe object canvas audio video annotation annotation-xml".split())
+#: Elements that part words without ending a block; those of a formula keep 1/2 from reading as 12.
+GAPS = frozenset("br img input mi mn mo ms mtext".split())
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre center ul ol dl".split())
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"}}
 ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tbody": {"thead", "tbody", "tr", "td", "th"}}
@@ -48,8 +51,9 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node(-1, "html", [], 0)]
-        self.open = [0]
+        # The body is there even if its tag is left out, and stays open to the end.
+        self.nodes = [Node(-1, "html", [], 0), Node(0, "body", [], 0)]
+        self.open = [0, 1]
         self.texts: list[tuple[int, str]] = []
         self.run: list[str] = []
         self.hidden: list[str] = []
@@ -57,6 +61,13 @@ class PageTree(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
+        self.nodes[1].clues = [f"body:{self.straight()}"]
+
+    def straight(self) -> str:
+        """How much of the page's text, links aside, stands in the body or its paragraphs and not in a container."""
+        plain = [node.words - node.links for node in self.nodes]
+        found = sum(n for n, node in zip(plain, self.nodes) if node.tag == "body" or node.parent == 1 and node.tag in PARAGRAPHS)
+        return "none" if not found else "little" if found * 4 < sum(plain) else "much"
 
     def end_block(self) -> None:
         text = " ".join("".join(self.run).split())
@@ -71,17 +82,17 @@ class PageTree(HTMLParser):
             elif tag != "body":
                 return
             else:
-                self.hidden = []  # a head that was never closed
+                self.hidden = []  # a title or the like that was never closed
         if tag in HIDDEN:
             self.hidden.append(tag)
         elif tag == "a":
             self.link = True
-        elif tag in ("br", "img", "input"):
+        elif tag in GAPS:
             self.run.append(" ")
         elif tag in BLOCKS and tag not in ("html", "body", "hr"):
             self.end_block()
             ends = ENDS.get(tag, set()) | (set() if tag in NO_PARAGRAPH_END else {"p"})
-            for at in range(len(self.open) - 1, 0, -1):
+            for at in range(len(self.open) - 1, 1, -1):
                 open_tag = self.nodes[self.open[at]].tag
                 if open_tag in ends:
                     del self.open[at:]
@@ -90,12 +101,16 @@ class PageTree(HTMLParser):
             found = dict(attrs)
             names = " ".join(found.get(name) or "" for name in ("class", "id", "role"))
             clues = [f"<{tag}>", *dict.fromkeys(re.findall(r"[a-z]+", names.lower()))]
+            if len(clues) == 1 and self.open[-1] == 1:
+                clues.append("no names")  # menus and the like that stand straight in the body mostly have some
             mark = found.get("data-main")
             label = int(mark) if mark in ("0", "1") else self.nodes[self.open[-1]].label
             self.nodes.append(Node(self.open[-1], tag, clues, label))
             self.open.append(len(self.nodes) - 1)
         elif tag in BLOCKS:
             self.end_block()
+            if tag == "body" and dict(attrs).get("data-main") == "1":
+                self.nodes[1].label = 1
 
     def handle_endtag(self, tag):
         if self.hidden:
@@ -105,7 +120,7 @@ class PageTree(HTMLParser):
             self.link = False
         elif tag in BLOCKS:
             self.end_block()
-            for at in range(len(self.open) - 1, 0, -1):
+            for at in range(len(self.open) - 1, 1, -1):
                 if self.nodes[self.open[at]].tag == tag:
                     del self.open[at:]
                     break
@@ -119,32 +134,38 @@ class PageTree(HTMLParser):
 
 
 class Model(NamedTuple):
-    """Log odds of being content by clue, and log chances of a child's state (second index) by its parent's."""
+    """Log odds of being content by clue, and log chances of a child's state (last index) by its parent's.
+
+    The first index of child is 1 for what stands straight in the body, where menus
+    and footers are usual even beside article text, and 0 further in.
+    """
 
     clues: dict[str, float]
-    child: tuple[tuple[float, float], tuple[float, float]]
+    child: tuple[tuple[tuple[float, float], tuple[float, float]], ...]
 
 
 def clues(node: Node) -> list[str]:
+    if node.tag == "body":
+        return node.clues
     length = "none" if not node.words else "short" if node.words < 12 else "long"
-    linked = ["links"] if node.links * 2 > node.words else []
-    return [*node.clues, f"text:{length}", *linked]
+    kind = "links" if node.links * 2 > node.words else "text"
+    return [*node.clues, f"{kind}:{length}"]
 
 
 def train(pages: list[str]) -> Model:
     """Potentials counted from pages whose data-main attributes say what is content."""
-    seen, total, steps = (Counter(), Counter()), [0, 0], [[1.0, 1.0], [1.0, 1.0]]
+    seen, total, steps = (Counter(), Counter()), [0, 0], [[[1.0, 1.0], [1.0, 1.0]] for _ in range(2)]
     for page in pages:
         nodes = PageTree(page).nodes
         for node in nodes[1:]:
             changes = node.label != nodes[node.parent].label
-            steps[nodes[node.parent].label][node.label] += 1
+            steps[node.parent < 2][nodes[node.parent].label][node.label] += 1
             # Inside a labelled part the parent says it all; its first element gives the words their weight.
-            seen[node.label].update(clues(node) if changes or not node.parent else clues(node)[:1] + clues(node)[len(node.clues) :])
+            seen[node.label].update(clues(node) if changes or node.parent < 2 else clues(node)[:1] + clues(node)[len(node.clues) :])
             total[node.label] += 1
     share = lambda clue, label: (seen[label][clue] + 0.5) / (total[label] + 1)
     odds = {clue: math.log(share(clue, 1) / share(clue, 0)) for clue in seen[0] | seen[1]}
-    return Model(odds, tuple(tuple(math.log(n / sum(row)) for n in row) for row in steps))
+    return Model(odds, tuple(tuple(tuple(math.log(n / sum(row)) for n in row) for row in part) for part in steps))
 
 
 def _sum(a: float, b: float) -> float:
@@ -154,11 +175,11 @@ def _sum(a: float, b: float) -> float:
 def content_chances(nodes: list[Node], model: Model) -> list[float]:
     """Each element's probability of being content, from one pass up the tree and one down."""
     own = [[0.0, sum(model.clues.get(clue, 0.0) for clue in clues(node))] for node in nodes]
-    own[0] = [0.0, -50.0]  # the page as a whole is no article
+    own[0] = [0.0, -50.0]  # only the body and what is in it can be an article
     up = [[0.0, 0.0] for _ in nodes]
-    step = model.child
     for k in range(len(nodes) - 1, 0, -1):
         no, yes = own[k]
+        step = model.child[nodes[k].parent < 2]
         up[k] = [_sum(no + step[p][0], yes + step[p][1]) for p in (0, 1)]
         above = own[nodes[k].parent]
         above[0] += up[k][0]
@@ -167,6 +188,7 @@ def content_chances(nodes: list[Node], model: Model) -> list[float]:
     chances = []
     for k, node in enumerate(nodes):
         if k:
+            step = model.child[node.parent < 2]
             rest = [own[node.parent][p] + down[node.parent][p] - up[k][p] for p in (0, 1)]
             down[k] = [_sum(rest[0] + step[0][x], rest[1] + step[1][x]) for x in (0, 1)]
         lead = own[k][1] + down[k][1] - own[k][0] - down[k][0]

@@ -197,6 +197,33 @@ def test_page_text_on_unseen_layouts(spark):
     assert [(r.text, r.n_chars) for r in rows.orderBy("page_id").collect()] == [("A & B\n\nOne two three\n\nFour", 26), ("", 0), ("", 0)]
 
 
+FIRST = "The bridge over the river was built by the town, and for many years it was the only way to the market."
+NEXT = "When the old maps of the county were drawn, the road on the other side did not have a name yet."
+MENU = '<div class="nav"><a href="/">Home</a> <a href="/n">News</a></div>'
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<html><body>{FIRST}<br><br>{NEXT}</body></html>", f"{FIRST} {NEXT}"),
+        (f"<body>{MENU}{FIRST}<br>{NEXT}<div class='footer'>All rights reserved.</div></body>", f"{FIRST} {NEXT}"),
+        (f"<body>{MENU}<h1>Bridges</h1><p>{FIRST}</p><p>Short.</p></body>", f"Bridges\n\n{FIRST}\n\nShort."),
+        (f"<html><head><title>No</title><article><p>{FIRST}</p></article>", FIRST),
+        (f"<html><head><title>No</title>{FIRST}", FIRST),
+        (f"<body><p>{FIRST}</p></body></html>{NEXT}", f"{FIRST}\n\n{NEXT}"),
+        (
+            f"<article><p>{FIRST} <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+            "<annotation>hidden</annotation></semantics></math></p></article>",
+            f"{FIRST} x = 1 2",
+        ),
+        (f"<body>{MENU}</body>", ""),
+    ],
+)
+def test_page_text_of_loose_forms(html, text):
+    """Text without a container, heads left open, text after the body, and formulas."""
+    assert page_text.main_text(html, page_text.train(labelled_pages.labelled_pages())) == text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for job in (exact_dedup.mark_copies, similarity_join.link_similar, repeated_passages.remove_repeats, mixing.mix_sources, sharding.assign_shards, quality_rules.apply_rules):
