@@ -1,13 +1,13 @@
-"""Removal of long repeated passages by sorting suffixes.
+"""Removal of long repeated passages by grouping hashes and sorting the suffixes left open.
 
 A byte goes if it lies in a string of WINDOW bytes that also starts anywhere
 else. Only suffixes at sampled anchors are looked at first: every window is named
 by the smallest hash of the GRAM-byte strings in it, so equal windows have equal
 anchors. Where all windows of an anchor stand elsewhere too, they are decided; the rest is looked at again in
 blocks of BLOCK windows. The few windows still open, at the ends of passages, go
-through the suffix sort: sampled splitters deal them out by range of their leading
-tokens, each bucket sorts its own, and neighbours are compared, also across
-buckets.
+through the suffix sort: sampled splitters deal them out by range of two hashes that
+stand for the window, each bucket sorts its own, and neighbours are compared, also
+across buckets.
 """
 
 import hashlib
