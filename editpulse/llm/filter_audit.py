@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.tables import read_table
+from editpulse.llm.tables import read_table, saved
 from editpulse.llm.textbytes import RollingHash, find_words, slices
 
 #: The filters of the standard chain: few words, few different words, many capitals, symbols, a copy of an earlier text.
@@ -167,11 +167,13 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     count as empty. Repeated rows count as often as they stand there. A document
     with several labels counts as good (toxic) if one of them says so.
     """
-    faults = text_faults(docs)
-    first = faults.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    faults = saved(text_faults(docs), "text_faults")
+    # Written out, so that the join below shuffles both sides anew and Spark can split a text that many rows hold.
+    copied = faults.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = saved(copied.drop("n"), "first_texts")
     marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     is_copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False)).cast("int")
-    masks = faults.join(first.drop("n"), "digest", "left").join(marks, "doc_id", "left").select(
+    masks = faults.join(first, "digest", "left").join(marks, "doc_id", "left").select(
         F.coalesce("source", F.lit("")).alias("part"), F.col("mask").bitwiseOR(F.shiftleft(is_copy, 4)).alias("mask"), "good", "toxic"
     )
     return audit_orders(masks)
