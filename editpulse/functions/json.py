@@ -8,10 +8,10 @@ otherwise inline the parse into every test that reads the value; a
 generator's output cannot be inlined, so every test below reads the parsed
 column.
 
-Parsing `[text]` also checks that the text is exactly one JSON value: Spark's
-parser stops after the first value it reads, so `1 2` or `{"a":1} x` would
-pass a plain parse, but inside brackets they are not valid arrays, and a text
-that is one value gives an array of exactly one element.
+Parsing also checks that the text is exactly one JSON value: Spark's parser
+stops after the first value it reads, so `1 2` or `1] [2` would pass a plain
+parse. A hash of the text therefore follows it inside the brackets. It is the
+second and last element only if the text is one complete value.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,37 +24,29 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "BOOLEAN")
 
 
-def bracketed_parse(text: Column) -> Column:
-    """`[text]` parsed as a VARIANT array, or NULL when that is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-
-
-def one_value_parse(text: Column) -> Column:
-    """The bracketed parse, or NULL where text goes on after its value.
-
-    Spark's parser ignores what follows a complete value, so `1] [2` passes
-    inside brackets; as the value of an object's field it does not."""
-    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(as_field.isNotNull(), bracketed_parse(text))
+def guarded_parse(text: Column) -> Column:
+    """`[text,hash of text]` parsed as a VARIANT array, or NULL when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def with_parsed_json(df: DataFrame, text: str, name: str = "_json", **extra: Column) -> DataFrame:
-    """Adds the bracketed parse of column `text` as column `name`, computed
+    """Adds the guarded parse of column `text` as column `name`, computed
     once per row; `extra` columns are computed alongside it the same way."""
     # An object may repeat a key (RFC 8259 allows it; the last value counts).
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    fields = [one_value_parse(F.col(text)).alias(name)] + [c.alias(k) for k, c in extra.items()]
+    fields = [guarded_parse(F.col(text)).alias(name)] + [c.alias(k) for k, c in extra.items()]
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def is_one_value(parsed: Column) -> Column:
+def is_one_value(text: Column, parsed: Column) -> Column:
     """The text was exactly one JSON value (any kind, including null)."""
-    return F.variant_get(parsed, "$[0]", "variant").isNotNull() & F.variant_get(parsed, "$[1]", "variant").isNull()
+    hash_follows = F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(text)
+    return F.coalesce(hash_follows, F.lit(False)) & F.variant_get(parsed, "$[2]", "variant").isNull()
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """The text was exactly one JSON value, and that value is an object."""
-    return is_one_value(parsed) & text.rlike(_OBJECT_START)
+    return is_one_value(text, parsed) & text.rlike(_OBJECT_START)
 
 
 def string_field(parsed: Column, name: str) -> Column:

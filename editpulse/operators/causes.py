@@ -25,21 +25,24 @@ def spike_causes(edits: DataFrame, found: DataFrame, size: str = SHORT) -> DataF
         .groupBy(*keys, "kind", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("bot").alias("bots"))
     )
-    tops = counts.groupBy(*keys, "kind", "n").agg(
-        F.count("value").alias("values"), F.collect_list("value").alias("names"), F.sum("bots").alias("bots")
+    totals = counts.groupBy(*keys, "kind").agg(
+        F.count("value").alias("values"), F.max("n").alias("n"), F.sum("bots").alias("bots")
     )
-    of = lambda kind, value: F.when(F.col("kind") == kind, value)
-    total = lambda kind: F.coalesce(F.sum(of(kind, F.col("values"))), F.lit(0))
-    most = lambda kind: F.coalesce(F.max(of(kind, F.col("n"))), F.lit(0))
-    names = lambda kind: F.coalesce(F.max_by("names", of(kind, F.col("n"))), F.array().cast("array<string>"))
-    return tops.groupBy(*keys).agg(
-        F.max(of("all", F.col("bots"))).alias("bot_edits"),
-        total("page").alias("pages"),
-        total("user").alias("users"),
-        names("page").alias("top_pages"),
-        most("page").alias("top_page_edits"),
-        names("user").alias("top_users"),
-        most("user").alias("top_user_edits"),
+    # Only names that share the highest count are gathered.
+    most = totals.select(*keys, "kind", F.col("n").alias("most"))
+    names = counts.join(most, [*keys, "kind"]).where("n = most").groupBy(*keys, "kind").agg(F.collect_list("value").alias("names"))
+    found = totals.join(names, [*keys, "kind"])
+    of = lambda kind, value: F.max(F.when(F.col("kind") == kind, F.col(value)))
+    count = lambda kind, value: F.coalesce(of(kind, value), F.lit(0))
+    listed = lambda kind: F.coalesce(F.max_by("names", F.when(F.col("kind") == kind, F.lit(1))), F.array().cast("array<string>"))
+    return found.groupBy(*keys).agg(
+        of("all", "bots").alias("bot_edits"),
+        count("page", "values").alias("pages"),
+        count("user", "values").alias("users"),
+        listed("page").alias("top_pages"),
+        count("page", "n").alias("top_page_edits"),
+        listed("user").alias("top_users"),
+        count("user", "n").alias("top_user_edits"),
     )
 
 

@@ -37,7 +37,7 @@ def messages(scanned: DataFrame, *keep: str) -> DataFrame:
 def payloads(message_rows: DataFrame) -> DataFrame:
     """Keeps data that is exactly one valid JSON value (any kind of value)."""
     parsed = with_parsed_json(message_rows, "data")
-    return parsed.where(is_one_value(F.col("_json"))).drop("_json")
+    return parsed.where(is_one_value(F.col("data"), F.col("_json"))).drop("_json")
 
 
 def article_filter(data: str = "data", parsed: str = "_json", types=ARTICLE_TYPES):

@@ -117,15 +117,23 @@ def spikes(edits: DataFrame, short: str = SHORT, long: str = LONG, periods: int
 def cross_project_pages(edits: DataFrame, size: str = LONG, slide: str = SHORT, min_projects: int = 2) -> DataFrame:
     """Titles edited in `min_projects` or more projects within one sliding window.
 
-    One aggregate keyed on (window, page_title): the project set is bounded by
-    the number of sites, so even the busiest title's partial aggregates stay
-    small, and `total_edits` counts every row including NULL projects.
+    `size` must be a whole multiple of `slide`. Edits are counted per slide,
+    title and project first, and titles that never reach `min_projects` projects
+    are dropped, so that only counts of the others are copied into each of
+    their windows. Project sets are bounded by the number of sites, and
+    `total_edits` counts every row including NULL projects.
     """
-    projects = F.array_sort(F.collect_set("project"))
-    return (
+    counts = (
         edits.where(F.col("ts").isNotNull())
+        .groupBy(F.window("ts", slide)["start"].alias("ts"), "page_title", "project")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    shared = counts.groupBy("page_title").agg(F.size(F.collect_set("project")).alias("sites")).where(F.col("sites") >= min_projects)
+    titles = shared.select(F.col("page_title").alias("_shared"))
+    return (
+        counts.join(titles, F.col("page_title").eqNullSafe(F.col("_shared")), "left_semi")
         .groupBy(F.window("ts", size, slide).alias("window"), F.col("page_title"))
-        .agg(projects.alias("projects"), F.count(F.lit(1)).alias("total_edits"))
+        .agg(F.array_sort(F.collect_set("project")).alias("projects"), F.sum("n").alias("total_edits"))
         .withColumn("n_projects", F.size("projects"))
         .where(F.col("n_projects") >= min_projects)
     )

@@ -17,6 +17,7 @@ from editpulse.operators.sliding import (
     page_activity,
     spikes,
 )
+from editpulse.session import stored
 
 # Windows shown on the activity chart.
 CHART_WINDOWS = 60
@@ -88,7 +89,8 @@ def project_pivot_query(spark, folder: str) -> DataFrame:
 
 
 def gold_row_counts_query(spark, folder: str) -> DataFrame:
-    edits = analytic_edits(spark, folder)
+    """Sizes of the four gold tables, all computed from one stored copy of the enriched edits."""
+    edits = stored(analytic_edits(spark, folder), "analytic-edits")
     return gold_row_counts(
         {
             "by_project": project_activity(edits),

@@ -44,9 +44,11 @@ def add_new_events(edits: DataFrame, silver_path: str) -> None:
 def silver_unique_edits_query(spark, folder: str) -> DataFrame:
     """The change events loaded in two runs: the earlier half of the files, then all of them."""
     edits = enrich(read_change_events(spark, folder))
-    files = edits.select("bronze_file").distinct()
-    middle = files.orderBy("bronze_file").offset(files.count() // 2).limit(1)
+    # Ranks stay where the sort puts the names; a limit with an offset would gather half of them in one place.
+    files = edits.select("bronze_file").distinct().orderBy("bronze_file").rdd.zipWithIndex()
+    half = files.count() // 2
+    middle = files.filter(lambda row: row[1] == half).map(lambda row: row[0][0]).collect()
     path = workspace(spark, "silver-unique")
-    add_new_events(edits.join(F.broadcast(middle.withColumnRenamed("bronze_file", "middle")), F.expr("bronze_file < middle")), path)
+    add_new_events(edits.where(F.col("bronze_file") < F.lit(middle[0] if middle else None)), path)
     add_new_events(edits, path)
     return read_silver(spark, path)

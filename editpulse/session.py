@@ -10,7 +10,7 @@ since on a single machine the local disk is the shared storage.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, label: str) -> str:
     """A new, unused folder path for one run of a job (created by its first write)."""
     return f"{checkpoint_root(spark)}/editpulse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """df written to a new workspace folder and read back, so that its readers share one computation."""
+    path = workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
