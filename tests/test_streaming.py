@@ -8,7 +8,7 @@ import os
 from editpulse import schemas
 from editpulse.session import workspace
 from editpulse.sources import gold
-from editpulse.streaming import gold_job, source
+from editpulse.streaming import gold_job, source, unique_stream
 
 
 def _write_arrival(folder, index, times):
@@ -44,3 +44,26 @@ def test_late_rows_and_restart(spark):
     # A far-later row moves the watermark past every earlier window.
     _write_arrival(folder, 3, ["14:00:00"])
     assert _run(spark, bronze, root) == {"12:00": 1, "12:10": 2, "12:15": 1, "12:30": 1}
+
+
+def test_unique_edits_across_restarts(spark):
+    bronze, table = workspace(spark, "bronze-unique"), workspace(spark, "unique")
+    folder = bronze[len("file:"):] if bronze.startswith("file:") else bronze
+    os.makedirs(folder)
+    # Made-up deliveries (event, time); each group arrives in its own run.
+    arrivals = [
+        [("a", "12:00:10"), ("a", "12:00:10"), ("b", "12:10:00")],
+        [("a", "12:00:10"), ("b", "12:10:01"), ("c", "12:40:00")],
+        [("late", "12:20:00"), ("c", "12:40:00"), ("d", "12:20:01")],
+    ]
+    for index, rows in enumerate(arrivals, 1):
+        path = os.path.join(folder, f"rc_{index}.jsonl")
+        with open(path, "w", encoding="utf-8") as f:
+            f.writelines(json.dumps({"id": 1, "meta": {"dt": f"2024-01-01T{t}Z", "id": i}}) + "\n" for i, t in rows)
+        os.utime(path, (1_700_000_000 + index, 1_700_000_000 + index))
+        query = unique_stream.start_unique_stream(source.edit_stream(spark, bronze), table, f"{table}-checkpoint", state_partitions=1)
+        gold_job.run_to_end([query])
+        state = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    found = sorted((r.event_id, r.bronze_file, r.ts.strftime("%H:%M:%S")) for r in spark.read.parquet(table).collect())
+    assert found == [("a", "rc_1.jsonl", "12:00:10"), ("b", "rc_1.jsonl", "12:10:00"), ("b", "rc_2.jsonl", "12:10:01"), ("c", "rc_2.jsonl", "12:40:00"), ("d", "rc_3.jsonl", "12:20:01")]
+    assert state == 2  # what lies before the watermark is forgotten
