@@ -55,6 +55,8 @@ TEXTS = (
     "<p>When the ships came in at night, the keepers lit the lamps one by one, and the whole town could see them from the hill above the harbour.</p>",
     "<p>Nobody knows who built the first of them. An old book says it was a smith, and <a href='/smith'>another one</a> says it was his daughter.</p>",
     "<ul><li>Oil for the winter</li><li>Glass from the north</li></ul>",
+    "<p><a href='/keepers'>The keepers of the northern pier</a></p>",
+    "<ul><li><a href='/oil'>On oil</a></li><li><a href='/glass'>On glass</a></li><li><a href='/rope'>On rope and tar</a></li></ul>",
     "<blockquote><p>We saw the light before we saw the land.</p></blockquote>",
     "<div><p>The council has since voted to keep them, at least for the next ten years, as long as the money lasts.</p></div>",
     "<table><tr><th>Year</th><td>Lamps</td></tr><tr><td>1880</td><td>Forty</td></tr></table>",

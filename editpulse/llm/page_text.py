@@ -34,6 +34,8 @@ PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre center ul ol dl".spli
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"}}
 ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}, "tbody": {"thead", "tbody", "tr", "td", "th"}}
 SCOPES = frozenset("table ul ol dl select body html".split())
+#: Parts of a list or table: without names of their own they go where the whole goes.
+ITEMS = frozenset("li dt dd tr td th tbody thead tfoot caption option".split())
 NO_PARAGRAPH_END = frozenset("button option caption td th tr tbody thead tfoot body html legend summary select textarea".split())
 ROWS = 200
 
@@ -54,6 +56,7 @@ class PageTree(HTMLParser):
         # The body is there even if its tag is left out, and stays open to the end.
         self.nodes = [Node(-1, "html", [], 0), Node(0, "body", [], 0)]
         self.open = [0, 1]
+        self.open_tags: Counter[str] = Counter()
         self.texts: list[tuple[int, str]] = []
         self.run: list[str] = []
         self.hidden: list[str] = []
@@ -69,6 +72,10 @@ class PageTree(HTMLParser):
         found = sum(n for n, node in zip(plain, self.nodes) if node.tag == "body" or node.parent == 1 and node.tag in PARAGRAPHS)
         return "none" if not found else "little" if found * 4 < sum(plain) else "much"
 
+    def close_from(self, at: int) -> None:
+        self.open_tags.subtract(self.nodes[k].tag for k in self.open[at:])
+        del self.open[at:]
+
     def end_block(self) -> None:
         text = " ".join("".join(self.run).split())
         self.run = []
@@ -95,7 +102,9 @@ class PageTree(HTMLParser):
             for at in range(len(self.open) - 1, 1, -1):
                 open_tag = self.nodes[self.open[at]].tag
                 if open_tag in ends:
-                    del self.open[at:]
+                    self.close_from(at)
+                elif not any(self.open_tags[end] for end in ends):
+                    break
                 elif open_tag in SCOPES or "p" in ends and open_tag != "p" and tag not in ENDS:
                     break
             found = dict(attrs)
@@ -107,6 +116,7 @@ class PageTree(HTMLParser):
             label = int(mark) if mark in ("0", "1") else self.nodes[self.open[-1]].label
             self.nodes.append(Node(self.open[-1], tag, clues, label))
             self.open.append(len(self.nodes) - 1)
+            self.open_tags[tag] += 1
         elif tag in BLOCKS:
             self.end_block()
             if tag == "body" and dict(attrs).get("data-main") == "1":
@@ -120,10 +130,8 @@ class PageTree(HTMLParser):
             self.link = False
         elif tag in BLOCKS:
             self.end_block()
-            for at in range(len(self.open) - 1, 1, -1):
-                if self.nodes[self.open[at]].tag == tag:
-                    del self.open[at:]
-                    break
+            if self.open_tags[tag]:
+                self.close_from(max(at for at in range(2, len(self.open)) if self.nodes[self.open[at]].tag == tag))
 
     def handle_data(self, data):
         if not self.hidden:
@@ -145,11 +153,21 @@ class Model(NamedTuple):
 
 
 def clues(node: Node) -> list[str]:
+    """What speaks for or against an element.
+
+    Links speak against elements with names and those straight in the body only.
+    Elsewhere a menu looks like an article's list of sources, and the parent tells
+    them apart.
+    """
     if node.tag == "body":
         return node.clues
+    plain = len(node.clues) == 1
+    if plain and node.tag in ITEMS:
+        return []
     length = "none" if not node.words else "short" if node.words < 12 else "long"
-    kind = "links" if node.links * 2 > node.words else "text"
-    return [*node.clues, f"{kind}:{length}"]
+    if node.links * 2 <= node.words:
+        return [*node.clues, f"text:{length}"]
+    return node.clues if plain else [*node.clues, f"links:{length}"]
 
 
 def train(pages: list[str]) -> Model:
@@ -161,7 +179,7 @@ def train(pages: list[str]) -> Model:
             changes = node.label != nodes[node.parent].label
             steps[node.parent < 2][nodes[node.parent].label][node.label] += 1
             # Inside a labelled part the parent says it all; its first element gives the words their weight.
-            seen[node.label].update(clues(node) if changes or node.parent < 2 else clues(node)[:1] + clues(node)[len(node.clues) :])
+            seen[node.label].update(clues(node) if changes or node.parent < 2 else [clue for clue in clues(node) if clue not in node.clues[1:]])
             total[node.label] += 1
     share = lambda clue, label: (seen[label][clue] + 0.5) / (total[label] + 1)
     odds = {clue: math.log(share(clue, 1) / share(clue, 0)) for clue in seen[0] | seen[1]}

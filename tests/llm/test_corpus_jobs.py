@@ -224,6 +224,26 @@ def test_page_text_of_loose_forms(html, text):
     assert page_text.main_text(html, page_text.train(labelled_pages.labelled_pages())) == text
 
 
+LINKS = "<ul><li><a href='/a'>Maps of the county</a></li><li><a href='/b'>Letters of the builders</a></li><li><a href='/c'>Tolls</a></li></ul>"
+
+
+@pytest.mark.parametrize("start, end", [("<main>", "</main>"), ("<article>", "</article>"), ("<div class='content'>", "</div>")])
+def test_page_text_keeps_links_of_an_article(start, end):
+    """Paragraphs and lists made of links stay in an article, while menus go, also in a shared wrapper."""
+    model = page_text.train(labelled_pages.labelled_pages())
+    article = f"{start}<h1>Bridges</h1><p>{FIRST}</p><p><a href='/x'>The story of the builders</a></p>{LINKS}<p>{NEXT}</p>{end}"
+    text = f"Bridges\n\n{FIRST}\n\nThe story of the builders\n\nMaps of the county\n\nLetters of the builders\n\nTolls\n\n{NEXT}"
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>"
+    assert page_text.main_text(f"<body><nav>{menu}</nav>{article}<footer>{menu}</footer></body>", model) == text
+    assert page_text.main_text(f"<body><div class='wrapper'>{menu}{article}</div></body>", model) == text
+
+
+def test_page_tree_of_unclosed_and_stray_tags():
+    """End tags without a start change nothing, however many elements are open."""
+    tree = page_text.PageTree("<div>" * 3000 + "</section></p>" * 3000 + "<ul><li>One<li>Two</ul>Three")
+    assert [(tree.nodes[node].tag, text) for node, text in tree.texts] == [("li", "One"), ("li", "Two"), ("div", "Three")]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for job in (exact_dedup.mark_copies, similarity_join.link_similar, repeated_passages.remove_repeats, mixing.mix_sources, sharding.assign_shards, quality_rules.apply_rules):
