@@ -25,7 +25,8 @@ WINDOW = 400
 GRAM = 128
 BLOCK = 16
 #: Low bits of a sampled hash that hold its place, so that the leftmost of equals wins.
-PLACE_BITS = np.uint64(28)
+#: They reach further than the longest string that Spark can hold (2 GB).
+PLACE_BITS = np.uint64(32)
 
 
 def anchors(texts: Texts, window: int = WINDOW, gram: int = GRAM) -> dict[str, np.ndarray]:
