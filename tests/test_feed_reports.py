@@ -2,12 +2,13 @@
 
 import datetime as dt
 import json
+import random
 from collections import Counter
 
 import pytest
 
 from editpulse import schemas
-from editpulse.operators import feed_gaps, schema_drift, spellings
+from editpulse.operators import delay, feed_gaps, schema_drift, spellings
 from tests.compare import assert_same
 
 TIME = dt.datetime(2026, 3, 2, 12)
@@ -81,3 +82,19 @@ def test_schema_drift(spark, data_root):
     assert _found(report) == _expected(lines * 2)
     assert [tuple(r.path) for r in report.where("in_schema").orderBy("path").collect()] == [("meta",), ("meta", "dt")]
     assert schema_drift.schema_drift(spark.createDataFrame([], "value string"), schemas.BRONZE).isEmpty()
+
+
+def test_delay_percentiles_of_ties_and_unknown_projects(spark):
+    """Both percentiles equal a sorted list's, also where one second or one value holds most delays."""
+    draw = random.Random(4)
+    groups = {"busy": [draw.choice([5, 5, 5, draw.randrange(-3_000_000, 9_000_000)]) for _ in range(400)], None: [7, -1, 7], "one": [-2_500_000]}
+    rows = [((TIME, TIME + dt.timedelta(hours=1)), project, micros, micros > 5) for project, found in groups.items() for micros in found]
+    delays = spark.createDataFrame(rows, "window struct<start: timestamp, end: timestamp>, project string, delay long, late boolean")
+    got = {r.project: r for r in delay.summarise_delays(delays).collect()}
+    assert got.keys() == groups.keys()
+    for project, found in groups.items():
+        found.sort()
+        at = lambda percent: found[-(-percent * len(found) // 100) - 1] / 1e6
+        row = got[project]
+        assert (row.edits, row.median_delay, row.p99_delay, row.max_delay) == (len(found), at(50), at(99), found[-1] / 1e6)
+        assert row.late_edits == sum(micros > 5 for micros in found)
