@@ -10,7 +10,11 @@ Every gold stream is the batch analytic over a watermarked edit stream:
 - every query has one stateful operator, so lateness is judged by the
   watermark at the start of each micro-batch (see with_state_settings);
 - each table has its own query, checkpoint and Parquet sink (exactly-once via
-  the sink's commit log), so one table can be restarted or rebuilt alone.
+  the sink's commit log), so one table can be restarted or rebuilt alone;
+- a replay of packed bronze reads many bronze files per micro-batch, whose rows
+  carry their own clock (see replay.py); lateness is then judged by that clock,
+  as if each bronze file were a micro-batch. The stream's watermark is never
+  ahead of it, so no window closes too early.
 
 Spikes need the 1-minute count next to the 10-minute count ending at the same
 instant. By default both come from one sliding aggregate; as an option they
@@ -33,7 +37,19 @@ GOLD_TABLES = ("by_project", "top_pages", "spikes_v2", "crosslang_v2")
 
 
 def watermarked(edits: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    return edits.withWatermark("ts", delay)
+    """The edits with their watermark; a row's clock becomes late_before, the watermark before its bronze file."""
+    marked = edits.withWatermark("ts", delay)
+    if "clock" not in edits.columns:
+        return marked
+    return marked.withColumn("late_before", F.col("clock") - F.expr(f"INTERVAL '{delay}'")).drop("clock")
+
+
+def in_windows(edits: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+    """The edits once for each `window` they fall in, without those windows that had closed before their bronze file."""
+    rows = edits.select("*", F.window("ts", size, slide).alias("window"))
+    if "late_before" not in edits.columns:
+        return rows
+    return rows.where(F.col("late_before").isNull() | (F.col("window.end") > F.col("late_before")))
 
 
 def stream_project_activity(edits: DataFrame, exact: bool = False, size: str = SHORT) -> DataFrame:
@@ -44,7 +60,8 @@ def stream_project_activity(edits: DataFrame, exact: bool = False, size: str = S
     HyperLogLog++ sketch."""
     pages = F.size(F.collect_set("page_title")).cast("long") if exact else F.approx_count_distinct("page_title")
     return (
-        edits.groupBy(F.window("ts", size).alias("window"), F.col("project"))
+        in_windows(edits, size)
+        .groupBy("window", "project")
         .agg(
             F.count(F.lit(1)).alias("edits"),
             pages.alias("unique_pages"),
@@ -55,9 +72,7 @@ def stream_project_activity(edits: DataFrame, exact: bool = False, size: str = S
 
 def stream_page_activity(edits: DataFrame, size: str = LONG, slide: str = SHORT) -> DataFrame:
     """top_pages: edits per sliding window, project and title."""
-    return edits.groupBy(F.window("ts", size, slide).alias("window"), F.col("project"), F.col("page_title")).agg(
-        F.count(F.lit(1)).alias("edits")
-    )
+    return in_windows(edits, size, slide).groupBy("window", "project", "page_title").agg(F.count(F.lit(1)).alias("edits"))
 
 
 def stream_spikes(
@@ -84,7 +99,8 @@ def stream_spikes(
     counted = edits.where(F.col("project").isNotNull())
     if method == "aggregate":
         aligned = (
-            counted.select(F.window("ts", long, short).alias("w"), "ts", "project")
+            in_windows(counted, long, short)
+            .withColumnRenamed("window", "w")
             .groupBy("w", "project")
             .agg(
                 F.count_if(F.col("ts") >= F.col("w.end") - F.expr(f"INTERVAL '{short}'")).alias("edits_1m"),
@@ -104,12 +120,16 @@ def stream_spikes(
     if method != "join":
         raise ValueError(f"unknown spike method {method!r}")
     short_counts = (
-        counted.groupBy(F.window("ts", short).alias("w"), F.col("project"))
+        in_windows(counted, short)
+        .withColumnRenamed("window", "w")
+        .groupBy("w", "project")
         .agg(F.count(F.lit(1)).alias("edits_1m"))
         .select(F.window_time("w").alias("tick"), "project", "edits_1m")
     )
     long_counts = (
-        counted.groupBy(F.window("ts", long, short).alias("w"), F.col("project"))
+        in_windows(counted, long, short)
+        .withColumnRenamed("window", "w")
+        .groupBy("w", "project")
         .agg(F.count(F.lit(1)).alias("edits_10m"))
         .select(F.window_time("w").alias("tick"), F.col("project").alias("_project"), "edits_10m")
     )
@@ -130,7 +150,8 @@ def stream_cross_project_pages(edits: DataFrame, size: str = LONG, slide: str =
     """crosslang_v2: titles edited in two or more projects within a sliding
     window, in one stateful aggregate (project sets are bounded by the sites)."""
     return (
-        edits.groupBy(F.window("ts", size, slide).alias("window"), F.col("page_title"))
+        in_windows(edits, size, slide)
+        .groupBy("window", "page_title")
         .agg(F.array_sort(F.collect_set("project")).alias("projects"), F.count(F.lit(1)).alias("total_edits"))
         .withColumn("n_projects", F.size("projects"))
         .where(F.col("n_projects") >= min_projects)

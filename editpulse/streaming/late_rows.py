@@ -12,15 +12,18 @@ written under the checkpoint, so a restart from the checkpoint replays a batch
 with the same watermark. Each batch's output
 is written under its own batch_id folder with overwrite, so a replayed batch
 replaces, never duplicates, its rows.
+
+Packed bronze brings each row's clock along (see replay.py). Its late rows are
+a plain filter, appended through the sink's commit log.
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editpulse.sources.gold import is_missing_path
-from editpulse.streaming.gold_job import WATERMARK_DELAY
+from editpulse.streaming.gold_job import WATERMARK_DELAY, start_append
 
 LATE_ROWS = T.StructType(
     [
@@ -46,6 +49,12 @@ def _previous_max(spark: SparkSession, state_path: str, batch_id: int):
     return row[0] if row else None
 
 
+def late_rows(edits: DataFrame, mark: Column, window: str = "1 minute") -> DataFrame:
+    """The edits whose window ends at or before the watermark `mark`, and by how much they are late."""
+    late = edits.where(F.window("ts", window)["end"] <= mark)
+    return late.select("event_id", "bronze_file", "ts", "project", (mark - F.col("ts")).alias("lateness"))
+
+
 class LateRowsWriter:
     """A foreachBatch function listing each batch's too-late rows.
 
@@ -72,11 +81,7 @@ class LateRowsWriter:
         else:
             seen = Observation(f"late_rows_{batch_id}")
             mark = F.lit(previous).cast("timestamp") - F.expr(f"INTERVAL '{self.delay}'")
-            late = (
-                timed.observe(seen, F.max("ts").alias("max_ts"))
-                .where(F.window("ts", self.window)["end"] <= mark)
-                .select("event_id", "bronze_file", "ts", "project", (mark - F.col("ts")).alias("lateness"))
-            )
+            late = late_rows(timed.observe(seen, F.max("ts").alias("max_ts")), mark, self.window)
             late.write.mode("overwrite").parquet(f"{self.out_path}/batch_id={batch_id}")
             newest = seen.get.get("max_ts")
             if newest is None or newest < previous:
@@ -88,6 +93,9 @@ class LateRowsWriter:
 
 
 def start_late_rows(edits: DataFrame, out_path: str, checkpoint: str, delay: str = WATERMARK_DELAY, available_now: bool = True):
+    if "clock" in edits.columns:
+        mark = F.col("clock") - F.expr(f"INTERVAL '{delay}'")
+        return start_append(late_rows(edits, mark), out_path, checkpoint, available_now=available_now)
     writer = (
         edits.writeStream.foreachBatch(LateRowsWriter(out_path, f"{checkpoint}/max_event_time", delay))
         .option("checkpointLocation", checkpoint)

@@ -5,10 +5,12 @@ on the same checkpoint. The events are made up for the test."""
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from editpulse import schemas
 from editpulse.session import workspace
 from editpulse.sources import gold
-from editpulse.streaming import gold_job, source, unique_stream
+from editpulse.streaming import gold_job, late_rows, replay, source, unique_stream
 
 
 def _write_arrival(folder, index, times):
@@ -67,3 +69,30 @@ def test_unique_edits_across_restarts(spark):
     found = sorted((r.event_id, r.bronze_file, r.ts.strftime("%H:%M:%S")) for r in spark.read.parquet(table).collect())
     assert found == [("a", "rc_1.jsonl", "12:00:10"), ("b", "rc_1.jsonl", "12:10:00"), ("b", "rc_2.jsonl", "12:10:01"), ("c", "rc_2.jsonl", "12:40:00"), ("d", "rc_3.jsonl", "12:20:01")]
     assert state == 2  # what lies before the watermark is forgotten
+
+
+def test_packed_replay_judges_each_bronze_file_by_itself(spark):
+    # Made-up deliveries: two late rows, and an event delivered twice, all read in one micro-batch.
+    files = {
+        "rc_1": [("a", "12:00:10"), ("b", "12:30:30")],
+        "rc_2": [("late", "12:00:20"), ("c", "12:10:20"), ("d", "12:40:00")],
+        "rc_3": [("late2", "12:10:30"), ("d", "12:40:00"), ("e", "14:00:00")],
+    }
+    rows = [(f, i, f"2024-01-01T{t}Z", "p", "T", 1) for f, events in reversed(files.items()) for i, t in events]
+    given = spark.createDataFrame(rows, "bronze_file string, meta_id string, meta_dt string, server_name string, title string, rc_id long")
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CHANGE_EVENT if f.name not in given.columns]
+    bronze, root = workspace(spark, "bronze-packed"), workspace(spark, "gold-packed")
+    replay.write_packed(replay.with_clock(given.select("*", *others)), bronze, 1)
+    edits = source.edit_stream(spark, bronze, 1, "packed")
+
+    gold_job.run_gold_job(spark, edits, root, f"{root}/_checkpoints", tables=("by_project",), state_partitions=1)
+    counted = gold.read_gold(spark, f"{root}/by_project", schemas.BY_PROJECT).collect()
+    assert {r.window.start.strftime("%H:%M"): r.edits for r in counted} == {"12:00": 1, "12:10": 1, "12:30": 1, "12:40": 2}
+
+    gold_job.run_to_end([late_rows.start_late_rows(edits, f"{root}/late", f"{root}/late-checkpoint")])
+    late = late_rows.read_late_rows(spark, f"{root}/late").collect()
+    assert sorted((r.event_id, r.lateness.total_seconds()) for r in late) == [("late", 610), ("late2", 570)]
+
+    gold_job.run_to_end([unique_stream.start_unique_stream(edits, f"{root}/unique", f"{root}/unique-checkpoint", state_partitions=1)])
+    found = sorted((r.event_id, r.bronze_file) for r in spark.read.parquet(f"{root}/unique").collect())
+    assert found == [("a", "rc_1"), ("b", "rc_1"), ("d", "rc_2"), ("e", "rc_3")]
