@@ -33,11 +33,27 @@ def _interval(text: str):
 
 
 def page_activity(edits: DataFrame, size: str = LONG, slide: str = SHORT) -> DataFrame:
-    """Edits per (window, project, page_title); every page kept, unranked."""
-    return (
+    """Edits per (window, project, page_title); every page kept, unranked.
+
+    `size` must be a whole multiple of `slide`. Edits are counted per slide first.
+    A window's row then comes from the page's last count in it, which sums up the
+    earlier ones, so the windows are never grouped: a task holds the counts of
+    one page, and no table of all windows.
+    """
+    counts = (
         edits.where(F.col("ts").isNotNull())
-        .groupBy(F.window("ts", size, slide).alias("window"), F.col("project"), F.col("page_title"))
-        .agg(F.count(F.lit(1)).alias("edits"))
+        .groupBy(F.window("ts", slide)["start"].alias("slot"), "project", "page_title")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    page = "PARTITION BY project, page_title ORDER BY slot"
+    before = f"RANGE BETWEEN INTERVAL '{size}' PRECEDING AND CURRENT ROW"
+    return (
+        counts.withColumn("next", F.expr(f"lead(slot) OVER ({page})"))
+        .withColumn("recent", F.expr(f"collect_list(struct(slot, n)) OVER ({page} {before})"))
+        .select("*", F.window("slot", size, slide).alias("window"))
+        .where("next IS NULL OR next >= window.end")
+        .withColumn("edits", F.expr("aggregate(recent, 0L, (sum, c) -> sum + if(c.slot >= window.start, c.n, 0L))"))
+        .select("window", "project", "page_title", "edits")
     )
 
 

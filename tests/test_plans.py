@@ -55,3 +55,8 @@ def test_partial_aggregation_before_shuffle(spark, data_root):
     plan = _plan(sliding.page_activity_query(spark, f"{data_root}/sf0.001"))
     assert "partial_count" in plan
     assert plan.index("Exchange") < plan.index("partial_count")
+
+
+def test_pages_are_counted_before_they_are_copied_into_windows(spark, data_root):
+    plan = _plan(sliding.page_activity_query(spark, f"{data_root}/sf0.001"))
+    assert plan.index("Expand") < plan.index("HashAggregate")
