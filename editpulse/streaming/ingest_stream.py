@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from editpulse.operators.ingest import kept_payloads
-from editpulse.sources.bronze import LINES_PER_FILE
+from editpulse.sources.bronze import LINES_PER_FILE, NO_CHECKSUM_FILES
 from editpulse.sources.gold import is_missing_path
 
 FRAMES = T.StructType(
@@ -44,6 +44,7 @@ def bronze_batch_writer(bronze_path: str, ledger_path: str, lines_per_file: int
                 .select("value")
                 .write.mode("overwrite")
                 .option("maxRecordsPerFile", lines_per_file)
+                .options(**NO_CHECKSUM_FILES)
                 .text(f"{bronze_path}/batch_id={batch_id}")
             )
             kept.write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}")

@@ -67,6 +67,15 @@ def test_roundtrip_keeps_everything(spark, data_root):
     assert max(sizes) <= 50 and sum(sizes) == events.count()
 
 
+def test_small_bronze_files_bring_no_second_file(spark):
+    path = workspace(spark, "bronze-test")
+    bronze.write_lines(spark.range(120).selectExpr("CAST(id AS STRING) AS value").coalesce(1), path)
+    names = os.listdir(path.replace("file:", ""))
+    assert sum(name.startswith("part-") for name in names) == 3
+    assert sorted(name for name in names if not name.startswith("part-")) == ["_SUCCESS"]
+    assert {row.value for row in bronze.read_lines(spark, path).collect()} == {str(n) for n in range(120)}
+
+
 def test_compaction_is_lossless_and_fewer_files(spark, data_root):
     folder = f"{data_root}/sf0.01"
     path = workspace(spark, "compact-test")
