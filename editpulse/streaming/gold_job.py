@@ -11,8 +11,8 @@ Every gold stream is the batch analytic over a watermarked edit stream:
   watermark at the start of each micro-batch (see with_state_settings);
 - each table has its own query, checkpoint and Parquet sink (exactly-once via
   the sink's commit log), so one table can be restarted or rebuilt alone;
-- a replay of packed bronze reads many bronze files per micro-batch, whose rows
-  carry their own clock (see replay.py); lateness is then judged by that clock,
+- edits may come many bronze files per micro-batch and carry their own clock
+  (see clock.py); lateness is then judged by that clock,
   as if each bronze file were a micro-batch. The stream's watermark is never
   ahead of it, so no window closes too early.
 

@@ -7,14 +7,13 @@ rule. The watermark at the start of batch b is the largest event time of
 batches before b minus the delay (none for the first batch); a row whose
 1-minute window ends at or before it counts in no window.
 
-The running largest event time is the only state: one row per micro-batch,
-written under the checkpoint, so a restart from the checkpoint replays a batch
-with the same watermark. Each batch's output
+The running largest event time is the only state (see clock.py), so a restart
+from the checkpoint replays a batch with the same watermark. Each batch's output
 is written under its own batch_id folder with overwrite, so a replayed batch
 replaces, never duplicates, its rows.
 
-Packed bronze brings each row's clock along (see replay.py). Its late rows are
-a plain filter, appended through the sink's commit log.
+With `by_file`, each bronze file of a micro-batch is judged as if it were a
+micro-batch of its own, so that a batch may read many of them.
 """
 
 from pyspark.errors import AnalysisException
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editpulse.sources.gold import is_missing_path
-from editpulse.streaming.gold_job import WATERMARK_DELAY, start_append
+from editpulse.streaming.clock import EventClock, with_clock
+from editpulse.streaming.gold_job import WATERMARK_DELAY
 
 LATE_ROWS = T.StructType(
     [
@@ -35,19 +35,6 @@ LATE_ROWS = T.StructType(
     ]
 )
 
-_MAX_TS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_ts", T.TimestampType())])
-
-
-def _previous_max(spark: SparkSession, state_path: str, batch_id: int):
-    try:
-        prior = spark.read.schema(_MAX_TS).parquet(state_path).where(F.col("batch_id") < batch_id)
-    except AnalysisException as err:
-        if not is_missing_path(err):
-            raise
-        return None
-    row = prior.agg(F.max("max_ts")).first()
-    return row[0] if row else None
-
 
 def late_rows(edits: DataFrame, mark: Column, window: str = "1 minute") -> DataFrame:
     """The edits whose window ends at or before the watermark `mark`, and by how much they are late."""
@@ -58,46 +45,52 @@ def late_rows(edits: DataFrame, mark: Column, window: str = "1 minute") -> DataF
 class LateRowsWriter:
     """A foreachBatch function listing each batch's too-late rows.
 
-    The running largest event time is kept in memory between consecutive
-    batches of one run and persisted per batch; after a restart, or when a
-    batch is replayed, it is read back from what earlier batches persisted.
     Each batch costs one pass over its rows (the late rows are written while
     an Observation collects the batch's largest event time) and one small
-    write of the new running maximum.
+    write of the new running maximum. With `by_file`, its rows are kept for a
+    second pass, as the event times of its bronze files are needed first.
     """
 
-    def __init__(self, out_path: str, state_path: str, delay: str = WATERMARK_DELAY, window: str = "1 minute"):
-        self.out_path, self.state_path, self.delay, self.window = out_path, state_path, delay, window
-        self.next_batch, self.running = None, None
+    def __init__(
+        self, out_path: str, state_path: str, delay: str = WATERMARK_DELAY, window: str = "1 minute", by_file: bool = False
+    ):
+        self.out_path, self.delay, self.window, self.by_file = out_path, F.expr(f"INTERVAL '{delay}'"), window, by_file
+        self.clock = EventClock(state_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id != self.next_batch:
-            self.running = _previous_max(spark, self.state_path, batch_id)
-        previous = self.running
+        previous = self.clock.before(spark, batch_id)
         timed = batch.where(F.col("ts").isNotNull())
-        if previous is None:
+        if self.by_file:
+            timed = timed.persist()
+            try:
+                self._write(late_rows(with_clock(timed, previous), F.col("clock") - self.delay, self.window), batch_id)
+                newest = timed.agg(F.max("ts")).first()[0]
+            finally:
+                timed.unpersist()
+        elif previous is None:
             newest = timed.agg(F.max("ts")).first()[0]
         else:
             seen = Observation(f"late_rows_{batch_id}")
-            mark = F.lit(previous).cast("timestamp") - F.expr(f"INTERVAL '{self.delay}'")
-            late = late_rows(timed.observe(seen, F.max("ts").alias("max_ts")), mark, self.window)
-            late.write.mode("overwrite").parquet(f"{self.out_path}/batch_id={batch_id}")
+            mark = F.lit(previous).cast("timestamp") - self.delay
+            self._write(late_rows(timed.observe(seen, F.max("ts").alias("max_ts")), mark, self.window), batch_id)
             newest = seen.get.get("max_ts")
-            if newest is None or newest < previous:
-                newest = previous
-        spark.createDataFrame([(batch_id, newest)], _MAX_TS).write.mode("overwrite").parquet(
-            f"{self.state_path}/batch_id={batch_id}"
-        )
-        self.running, self.next_batch = newest, batch_id + 1
-
-
-def start_late_rows(edits: DataFrame, out_path: str, checkpoint: str, delay: str = WATERMARK_DELAY, available_now: bool = True):
-    if "clock" in edits.columns:
-        mark = F.col("clock") - F.expr(f"INTERVAL '{delay}'")
-        return start_append(late_rows(edits, mark), out_path, checkpoint, available_now=available_now)
+        self.clock.advance(spark, batch_id, newest)
+
+    def _write(self, late: DataFrame, batch_id: int) -> None:
+        late.write.mode("overwrite").parquet(f"{self.out_path}/batch_id={batch_id}")
+
+
+def start_late_rows(
+    edits: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    delay: str = WATERMARK_DELAY,
+    available_now: bool = True,
+    by_file: bool = False,
+):
     writer = (
-        edits.writeStream.foreachBatch(LateRowsWriter(out_path, f"{checkpoint}/max_event_time", delay))
+        edits.writeStream.foreachBatch(LateRowsWriter(out_path, f"{checkpoint}/max_event_time", delay, by_file=by_file))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -1,46 +1,19 @@
 """Bronze history packed into few files, which streams replay quickly.
 
-A stream that reads one bronze file per micro-batch pays the fixed cost of a
-micro-batch for every 50 edits. A packed file holds many whole bronze files, and
-each record says how far event time had come before its bronze file (`clock`).
-The streaming jobs judge lateness by that clock, so a replay gives the rows that
-reading the bronze files one by one gives.
+A packed file holds many whole bronze files, and its records name theirs. Jobs
+that judge lateness still do so bronze file by bronze file (see clock.py).
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from editpulse.operators.enrich import with_event_time
-from editpulse.session import stored
 from editpulse.sources import bronze
 
 
-def with_clock(change_events: DataFrame) -> DataFrame:
-    """Adds `clock`, the largest event time of all bronze files whose names come before the row's own.
-
-    The files' times are dealt out by ranges of names, and one time per range
-    joins the ranges, so no task sees all files. The result is stored, as packing
-    it reads it more than once.
-    """
-    timed = with_event_time(change_events.select("bronze_file", "meta_dt"), F.col("meta_dt"))
-    newest = timed.groupBy("bronze_file").agg(F.max("ts").alias("newest"))
-    ranges = stored(newest.repartitionByRange("bronze_file").withColumn("range", F.spark_partition_id()), "file-times")
-    ends = ranges.groupBy("range").agg(F.max("newest").alias("end"))
-    earlier_ranges = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    before = ends.select("range", F.max("end").over(earlier_ranges).alias("before"))
-    earlier_files = Window.partitionBy("range").orderBy("bronze_file").rowsBetween(Window.unboundedPreceding, -1)
-    clocks = ranges.join(before, "range").select(
-        "bronze_file", F.greatest(F.max("newest").over(earlier_files), F.col("before")).alias("clock")
-    )
-    return stored(change_events.join(clocks, "bronze_file", "left"), "clocked-events")
-
-
-def write_packed(clocked: DataFrame, path: str, files: int) -> None:
-    """Appends change events with their clock to the folder as JSON lines, in at
-    most so many files of consecutive whole bronze files each.
+def write_packed(change_events: DataFrame, path: str, files: int) -> None:
+    """Appends change events to the folder as JSON lines, in at most so many
+    files of consecutive whole bronze files each.
 
     A stream must read them in the order of their part numbers.
     """
-    rows = clocked.withColumn("clock", F.unix_micros("clock")).repartitionByRange(files, "bronze_file")
-    records = bronze.bronze_records(rows, full=True, extra=["bronze_file", "clock"])
+    records = bronze.bronze_records(change_events.repartitionByRange(files, "bronze_file"), full=True, extra=["bronze_file"])
     bronze.to_json_lines(records).write.mode("append").text(path)

@@ -16,9 +16,7 @@ from editpulse import schemas
 from editpulse.operators.enrich import enrich_bronze
 from editpulse.sources.bronze import parse_bronze
 
-PACKED_BRONZE = T.StructType(
-    schemas.FULL_BRONZE.fields + [T.StructField("bronze_file", T.StringType()), T.StructField("clock", T.LongType())]
-)
+PACKED_BRONZE = T.StructType([*schemas.FULL_BRONZE.fields, T.StructField("bronze_file", T.StringType())])
 
 
 def read_bronze_text_stream(spark: SparkSession, path: str, files_per_batch: int = 1, layout: str = "flat") -> DataFrame:
@@ -36,11 +34,9 @@ def read_bronze_text_stream(spark: SparkSession, path: str, files_per_batch: int
 def edit_stream(spark: SparkSession, path: str, files_per_batch: int = 1, layout: str = "flat") -> DataFrame:
     """The enriched edit stream from bronze files: the fixed bronze fields plus the
     feed's ids (rc_id, event_id), parsed line by line, then enriched with ts,
-    delta_bytes, project and page_title. Rows keep their bronze_file, and their
-    clock if packed."""
+    delta_bytes, project and page_title. Rows keep their bronze_file."""
     lines = read_bronze_text_stream(spark, path, files_per_batch, layout)
-    packed = layout == "packed"
-    records = parse_bronze(lines, schema=PACKED_BRONZE if packed else schemas.FULL_BRONZE).drop("_is_object")
+    records = parse_bronze(lines, schema=PACKED_BRONZE if layout == "packed" else schemas.FULL_BRONZE).drop("_is_object")
     return enrich_bronze(records).select(
         F.col("id").alias("rc_id"),
         F.col("meta.id").alias("event_id"),
@@ -50,5 +46,4 @@ def edit_stream(spark: SparkSession, path: str, files_per_batch: int = 1, layout
         "project",
         "page_title",
         "bot",
-        *([F.timestamp_micros("clock").alias("clock")] if packed else []),
     )

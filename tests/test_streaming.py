@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from editpulse import schemas
 from editpulse.session import workspace
 from editpulse.sources import gold
-from editpulse.streaming import gold_job, late_rows, replay, source, unique_stream
+from editpulse.streaming import clock, gold_job, late_rows, replay, source, unique_stream
 
 
 def _write_arrival(folder, index, times):
@@ -82,17 +82,37 @@ def test_packed_replay_judges_each_bronze_file_by_itself(spark):
     given = spark.createDataFrame(rows, "bronze_file string, meta_id string, meta_dt string, server_name string, title string, rc_id long")
     others = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CHANGE_EVENT if f.name not in given.columns]
     bronze, root = workspace(spark, "bronze-packed"), workspace(spark, "gold-packed")
-    replay.write_packed(replay.with_clock(given.select("*", *others)), bronze, 1)
-    edits = source.edit_stream(spark, bronze, 1, "packed")
+    replay.write_packed(given.select("*", *others), bronze, 1)
+    packed = source.edit_stream(spark, bronze, 1, "packed")
+    edits = clock.clocked_edits(packed, f"{root}/clocked", f"{root}/clocked-checkpoint")
 
     gold_job.run_gold_job(spark, edits, root, f"{root}/_checkpoints", tables=("by_project",), state_partitions=1)
     counted = gold.read_gold(spark, f"{root}/by_project", schemas.BY_PROJECT).collect()
     assert {r.window.start.strftime("%H:%M"): r.edits for r in counted} == {"12:00": 1, "12:10": 1, "12:30": 1, "12:40": 2}
 
-    gold_job.run_to_end([late_rows.start_late_rows(edits, f"{root}/late", f"{root}/late-checkpoint")])
+    gold_job.run_to_end([late_rows.start_late_rows(packed, f"{root}/late", f"{root}/late-checkpoint", by_file=True)])
     late = late_rows.read_late_rows(spark, f"{root}/late").collect()
     assert sorted((r.event_id, r.lateness.total_seconds()) for r in late) == [("late", 610), ("late2", 570)]
 
     gold_job.run_to_end([unique_stream.start_unique_stream(edits, f"{root}/unique", f"{root}/unique-checkpoint", state_partitions=1)])
     found = sorted((r.event_id, r.bronze_file) for r in spark.read.parquet(f"{root}/unique").collect())
     assert found == [("a", "rc_1"), ("b", "rc_1"), ("d", "rc_2"), ("e", "rc_3")]
+
+
+def test_clock_goes_on_after_a_restart(spark):
+    # Made-up edits; each arrival is packed history of several bronze files, read in a run of its own.
+    arrivals = [
+        [("rc_1", "12:30:00"), ("rc_2", "12:10:00"), ("rc_2", None), ("rc_3", "12:20:00")],
+        [("rc_4", "12:00:00"), ("rc_5", "12:50:00"), ("rc_6", "12:40:00")],
+    ]
+    root = workspace(spark, "clock-restart")
+    for index, rows in enumerate(arrivals):
+        made = [(f, t and f"2024-01-01T{t}Z") for f, t in rows]
+        lines = spark.createDataFrame(made, "bronze_file string, dt string")
+        lines.select(F.to_json(F.struct("bronze_file", F.struct("dt").alias("meta")))).coalesce(1).write.mode("append").text(f"{root}/bronze")
+        packed = source.edit_stream(spark, f"{root}/bronze", 1, "packed")
+        clock.clocked_edits(packed, f"{root}/edits", f"{root}/checkpoint")
+    rows = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/edits").collect()
+    clocks = sorted((r.bronze_file, r.clock and r.clock.strftime("%H:%M")) for r in rows)
+    first = "12:30"
+    assert clocks == [("rc_1", None), ("rc_2", first), ("rc_2", first), ("rc_3", first), ("rc_4", first), ("rc_5", first), ("rc_6", "12:50")]
